@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdure.classes import NUM_CLASSES
@@ -22,7 +22,7 @@ from verdure.functions.columns import (
     smoothed_cross_entropy,
     softmax,
 )
-from verdure.operators.ranking import DEFAULT_BUCKETS, exclusive_prefix_sum, quantile_buckets
+from verdure.operators.ranking import DEFAULT_BUCKETS, quantile_buckets
 
 
 def with_prediction(df: DataFrame, score_col: str = "logits", k: int = NUM_CLASSES) -> DataFrame:
@@ -124,16 +124,27 @@ def auc_from_long(
 
     auc = sum over distinct scores of pos * (below + neg / 2) / (P * N), where
     ``below`` counts negatives with a strictly lower score; null when P or N
-    is 0.
+    is 0.  Scores are split into order-preserving buckets per group; the
+    running count of negatives runs within (group, bucket), and the negatives
+    of earlier buckets are added on the small per-bucket table, so a hot
+    group spreads over many tasks and no offset is joined back to rows.
     """
     g = [*group_cols, "class_id"]
     per_value = long.groupBy(*g, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     bucketed = quantile_buckets(per_value, g, "score", buckets)
-    ranked = exclusive_prefix_sum(bucketed, g, "_bucket", ["score"], ["neg"], "below_")
-    agg = ranked.groupBy(*g).agg(
-        F.sum("pos").alias("positives"),
-        F.sum("neg").alias("negatives"),
-        F.sum(F.col("pos") * (F.col("below_neg") + F.col("neg") / 2.0)).alias("u"),
+    w_in = Window.partitionBy(*g, "_bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    inner = bucketed.withColumn("_within", F.coalesce(F.sum("neg").over(w_in), F.lit(0)))
+    per_bucket = inner.groupBy(*g, "_bucket").agg(
+        F.sum("pos").alias("p_b"),
+        F.sum("neg").alias("n_b"),
+        F.sum(F.col("pos") * (F.col("_within") + F.col("neg") / 2.0)).alias("w_b"),
+    )
+    w_prev = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("_offset", F.coalesce(F.sum("n_b").over(w_prev), F.lit(0)))
+    agg = per_bucket.groupBy(*g).agg(
+        F.sum("p_b").alias("positives"),
+        F.sum("n_b").alias("negatives"),
+        F.sum(F.col("p_b") * F.col("_offset") + F.col("w_b")).alias("u"),
     )
     return agg.select(
         *g,

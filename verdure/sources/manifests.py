@@ -62,17 +62,21 @@ def label_decisions(raw: DataFrame) -> DataFrame:
 
 def _latest_per_id(decisions: DataFrame) -> DataFrame:
     """Per id: revision count, latest instant, lowest and highest label then."""
+    # (instant, label) packed into one long keeps the aggregation hash-based:
+    # the max of micros*8 + label is the latest instant with its highest
+    # label, and of micros*8 + (7 - label) the latest with its lowest.
+    micros = F.unix_micros("labelled_at")
     agg = decisions.groupBy("image_id").agg(
         F.count(F.lit(1)).alias("revisions"),
-        F.max(F.struct("labelled_at", "label")).alias("hi"),
-        F.max(F.struct("labelled_at", (-F.col("label")).alias("neg"))).alias("lo"),
+        F.max(micros * 8 + F.col("label")).alias("hi"),
+        F.max(micros * 8 + (7 - F.col("label"))).alias("lo"),
     )
     return agg.select(
         "image_id",
         "revisions",
-        F.col("hi.labelled_at").alias("labelled_at"),
-        F.col("hi.label").alias("max_label"),
-        (-F.col("lo.neg")).alias("min_label"),
+        F.timestamp_micros(F.expr("(hi - pmod(hi, 8)) div 8")).alias("labelled_at"),
+        F.pmod("hi", F.lit(8)).cast("int").alias("max_label"),
+        (7 - F.pmod("lo", F.lit(8))).cast("int").alias("min_label"),
     )
 
 

@@ -46,16 +46,19 @@ def current_scores(raw: DataFrame, k: int = NUM_CLASSES) -> DataFrame:
         F.count(F.lit(1)).alias("vectors"),
         *[F.sum(n).alias(n) for n in ls],
     )
-    best = F.when(
-        F.col("usable"), F.struct("scored_at", "vectors", *ls)
-    )
+    # Usable instants are unique per key here, so ordering by the instant
+    # picks one row; max_by keeps the aggregation hash-based.
+    order = F.when(F.col("usable"), F.col("scored_at"))
     per_key = per_instant.groupBy(*SCORE_KEY).agg(
-        F.sum("copies").alias("copies"), F.max(best).alias("best")
+        F.sum("copies").alias("copies"),
+        F.max(order).alias("scored_at"),
+        F.max_by("vectors", order).alias("vectors"),
+        *[F.max_by(n, order).alias(n) for n in ls],
     )
-    return per_key.where(F.col("best").isNotNull()).select(
+    return per_key.where(F.col("scored_at").isNotNull()).select(
         *SCORE_KEY,
-        F.array(*[F.col(f"best.{n}") / F.col("best.vectors") for n in ls]).alias("logits"),
-        F.col("best.scored_at").alias("scored_at"),
+        F.array(*[F.col(n) / F.col("vectors") for n in ls]).alias("logits"),
+        "scored_at",
         F.col("copies").cast("bigint"),
     )
 
@@ -79,7 +82,13 @@ def resolve_step_log(raw: DataFrame) -> DataFrame:
         raw.repartition(*STEP_KEY)
         .groupBy(*STEP_KEY, "log_id")
         .agg(
-            F.max(F.struct("logged_at", "batch_rows", "loss", "lr")).alias("r")
+            # rows sharing a log_id are identical copies
+            F.struct(
+                F.first("logged_at").alias("logged_at"),
+                F.first("batch_rows").alias("batch_rows"),
+                F.first("loss").alias("loss"),
+                F.first("lr").alias("lr"),
+            ).alias("r")
         )
     )
     per_step = deliveries.groupBy(*STEP_KEY).agg(
