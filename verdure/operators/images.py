@@ -48,13 +48,13 @@ def rowwise(fn: Callable, return_type: T.StructType):
     """
     names = [f.name for f in return_type.fields]
 
-    @F.pandas_udf(return_type)
     def run(batch: pd.DataFrame) -> pd.DataFrame:
         out = [fn(*row) for row in batch.itertuples(index=False, name=None)]
         cols = list(zip(*out)) if out else [() for _ in names]
         return pd.DataFrame({n: pd.Series(list(c), dtype=object) for n, c in zip(names, cols)})
 
-    return run
+    # pure, but kept out of pushed-down filters so each image is processed once
+    return F.pandas_udf(run, return_type).asNondeterministic()
 
 
 def _apply(df: DataFrame, fn: Callable, out_type: T.StructType, in_cols, keep=("image_id",)) -> DataFrame:

@@ -243,3 +243,39 @@ def evaluate(
     return cls.join(losses, on=g).join(auc, on=g).select(
         *g, "n", "loss", "accuracy", "f1_weighted", "f1_macro", "f1_micro", "auc_mean"
     )
+
+
+def approx_auc_from_long(long: DataFrame, group_cols: Sequence[str], bins: int = 200, accuracy: int = 1000) -> DataFrame:
+    """Per-class AUC from a bounded-memory histogram of the scores.
+
+    Bin edges are approximate quantiles of the negatives' scores, so every
+    bin holds about N / bins negatives.  Pairs in different bins are ordered
+    exactly and pairs within a bin count one half, so the error is at most
+    sum_b pos_b * neg_b / (2 P N) <= 1 / (2 * bins) plus the sketch's rank
+    error.  Positives and negatives are exact.
+    """
+    g = [*group_cols, "class_id"]
+    probs = [i / bins for i in range(1, bins)]
+    edges = long.where(F.col("neg") > 0).groupBy(*g).agg(
+        F.array_distinct(F.percentile_approx("score", probs, accuracy)).alias("_edges")
+    )
+    binned = long.join(edges, on=g, how="left").withColumn(
+        "_bin", F.coalesce(F.size(F.filter("_edges", lambda e: e < F.col("score"))), F.lit(0))
+    )
+    hist = binned.groupBy(*g, "_bin").agg(F.sum("pos").alias("p_b"), F.sum("neg").alias("n_b"))
+    w_prev = Window.partitionBy(*g).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn("_below", F.coalesce(F.sum("n_b").over(w_prev), F.lit(0)))
+    agg = hist.groupBy(*g).agg(
+        F.sum("p_b").alias("positives"),
+        F.sum("n_b").alias("negatives"),
+        F.sum(F.col("p_b") * (F.col("_below") + F.col("n_b") / 2.0)).alias("u"),
+    )
+    return agg.select(
+        *g,
+        F.col("positives").cast("bigint"),
+        F.col("negatives").cast("bigint"),
+        F.when(
+            (F.col("positives") > 0) & (F.col("negatives") > 0),
+            F.col("u") / (F.col("positives") * F.col("negatives")),
+        ).alias("auc"),
+    )

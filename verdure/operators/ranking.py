@@ -23,7 +23,7 @@ def quantile_buckets(
     group_cols: Sequence[str],
     order_col: str,
     buckets: int = DEFAULT_BUCKETS,
-    accuracy: int = 10000,
+    accuracy: int = 1000,
 ) -> DataFrame:
     """Add ``_bucket``: an order-preserving bucket of ``order_col`` per group.
 

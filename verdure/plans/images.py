@@ -113,3 +113,11 @@ SELECT manifest, image_id, 'file:/mnt/leafdata/images/' || image_id || '.bmp' AS
        ('file:/mnt/leafdata/images/' || image_id || '.bmp') IN (SELECT path FROM image_files) AS exists
 FROM ids WHERE image_id <> ''
 """
+
+
+def fetch_images(spark: SparkSession, root: str, dir: str = "file:/mnt/leafdata/images", ext: str = ".bmp") -> DataFrame:
+    """Fetch and decode the expected file of every manifest id by URL."""
+    from verdure.sources.fetch import fetch_images as fetch
+
+    urls = image_paths(spark, root, dir, ext).select("manifest", "image_id", F.col("path").alias("url"))
+    return fetch(urls, "url")

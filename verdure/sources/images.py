@@ -47,8 +47,7 @@ def image_id_of_path(path) -> Column:
     return F.regexp_replace(name, r"\.[^.]*$", "")
 
 
-@F.pandas_udf(PROBE_TYPE)
-def probe_content(content: pd.Series) -> pd.DataFrame:
+def _probe_batch(content: pd.Series) -> pd.DataFrame:
     out = [codecs.probe(None if c is None else bytes(c)) for c in content]
     return pd.DataFrame(
         {
@@ -61,8 +60,7 @@ def probe_content(content: pd.Series) -> pd.DataFrame:
     )
 
 
-@F.pandas_udf(DECODED_TYPE)
-def decode_content(content: pd.Series) -> pd.DataFrame:
+def _decode_batch(content: pd.Series) -> pd.DataFrame:
     out = [codecs.decode(None if c is None else bytes(c)) for c in content]
     return pd.DataFrame(
         {
@@ -75,6 +73,12 @@ def decode_content(content: pd.Series) -> pd.DataFrame:
     )
 
 
+# Decoding is pure, but the UDFs are marked non-deterministic so the optimizer
+# never copies them into pushed-down filters (which would decode twice).
+probe_content = F.pandas_udf(_probe_batch, PROBE_TYPE).asNondeterministic()
+decode_content = F.pandas_udf(_decode_batch, DECODED_TYPE).asNondeterministic()
+
+
 def probe_files(files: DataFrame) -> DataFrame:
     """Per file: path, image_id, modified_at, length and probe metadata."""
     return files.select(
@@ -112,7 +116,7 @@ def decode_current(files: DataFrame, probed: DataFrame | None = None) -> DataFra
     kept = files.join(losers, on="path", how="left_anti")
     decoded = kept.select(
         image_id_of_path("path").alias("image_id"), "path", "modified_at", decode_content("content").alias("d")
-    ).where(F.col("d").isNotNull())
+    ).where(F.col("d.pixels").isNotNull())
     return decoded.select(
         "image_id", "path", "d.format", "d.height", "d.width", "d.source_channels", "d.pixels", "modified_at"
     )

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from verdure.session import ship_package
+
 MODEL_RUNS = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("architecture", T.StringType()),
@@ -107,4 +109,5 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one of the project's Parquet tables with its declared schema."""
+    ship_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
