@@ -248,20 +248,23 @@ def evaluate(
 def approx_auc_from_long(long: DataFrame, group_cols: Sequence[str], bins: int = 200, accuracy: int = 1000) -> DataFrame:
     """Per-class AUC from a bounded-memory histogram of the scores.
 
-    Bin edges are approximate quantiles of the negatives' scores, so every
-    bin holds about N / bins negatives.  Pairs in different bins are ordered
-    exactly and pairs within a bin count one half, so the error is at most
-    sum_b pos_b * neg_b / (2 P N) <= 1 / (2 * bins) plus the sketch's rank
-    error.  Positives and negatives are exact.
+    Bin edges are approximate quantiles of the negatives' scores, so the gap
+    between two edges holds about N / bins negatives.  Pairs in different
+    bins are ordered exactly and pairs within a bin count one half, so the
+    error is at most sum_b pos_b * neg_b / (2 P N) <= 1 / (2 * bins) plus the
+    sketch's rank error.  Positives and negatives are exact.
     """
     g = [*group_cols, "class_id"]
     probs = [i / bins for i in range(1, bins)]
     edges = long.where(F.col("neg") > 0).groupBy(*g).agg(
         F.array_distinct(F.percentile_approx("score", probs, accuracy)).alias("_edges")
     )
-    binned = long.join(edges, on=g, how="left").withColumn(
-        "_bin", F.coalesce(F.size(F.filter("_edges", lambda e: e < F.col("score"))), F.lit(0))
-    )
+    # Scores equal to an edge get their own bin (2i + 1), scores strictly
+    # between edges the bin in between (2i), so exact ties are never mixed
+    # with near values and small groups (all negatives are edges) are exact.
+    below = F.coalesce(F.size(F.filter("_edges", lambda e: e < F.col("score"))), F.lit(0))
+    on_edge = F.coalesce(F.array_contains("_edges", F.col("score")), F.lit(False)).cast("int")
+    binned = long.join(edges, on=g, how="left").withColumn("_bin", below * 2 + on_edge)
     hist = binned.groupBy(*g, "_bin").agg(F.sum("pos").alias("p_b"), F.sum("neg").alias("n_b"))
     w_prev = Window.partitionBy(*g).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("_below", F.coalesce(F.sum("n_b").over(w_prev), F.lit(0)))
