@@ -157,3 +157,9 @@ l AS (SELECT run_id, epoch, split, 0.1 * (-logp_sum) / 4 + 0.9 * (-logp_label) A
 SELECT run_id, epoch, split, count(*)::BIGINT AS n, sum(loss) AS loss_sum, sum(loss) / count(*) AS loss_mean
 FROM l GROUP BY ALL
 """
+
+
+def unusable_scores_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """Raw score rows per run and how many are unusable (null, wrong length
+    or non-finite logits): the health check of scoring output."""
+    return score_source.unusable_scores_per_run(read_table(spark, root, "image_scores"))
