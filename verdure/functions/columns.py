@@ -167,3 +167,9 @@ def indicator_columns(label, k: int = NUM_CLASSES) -> list[Column]:
     """The class indicator columns (named after the classes) of a label."""
     idx = _col(label)
     return [(idx == i).cast("int").alias(CLASS_NAMES[i]) for i in range(k)]
+
+
+def lin_comb(v1, v2, beta) -> Column:
+    """beta * v1 + (1 - beta) * v2 for scalar columns."""
+    b = beta if isinstance(beta, Column) else F.lit(float(beta))
+    return b * _col(v1) + (F.lit(1.0) - b) * _col(v2)

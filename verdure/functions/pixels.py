@@ -71,10 +71,10 @@ def resize(img: np.ndarray, height: int, width: int, method: str = "bicubic") ->
     kernel = {"bicubic": _cubic, "bilinear": _triangle}[method]
     wy = resample_weights(h, height, kernel)
     wx = resample_weights(w, width, kernel)
-    x = img.astype(np.float64)
-    along_w = np.einsum("xw,hwc->hxc", wx, x)
-    out = np.einsum("yh,hxc->yxc", wy, along_w)
-    return round_clip(out)
+    x = img.astype(np.float64).transpose(2, 0, 1)  # (c, h, w)
+    along_w = x @ wx.T  # (c, h, width), matrix products per channel
+    out = wy @ along_w  # (c, height, width)
+    return round_clip(out.transpose(1, 2, 0))
 
 
 def short_side_size(height: int, width: int, size: int) -> tuple[int, int]:

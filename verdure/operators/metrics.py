@@ -30,37 +30,49 @@ def with_prediction(df: DataFrame, score_col: str = "logits", k: int = NUM_CLASS
     return df.withColumn("predicted", first_argmax(score_col, k))
 
 
-def with_class_grid(groups: DataFrame, k: int = NUM_CLASSES) -> DataFrame:
-    """Each group row repeated for all k*k (label, predicted) cells."""
-    cells = F.array(*[F.struct(F.lit(a).alias("label"), F.lit(b).alias("predicted")) for a in range(k) for b in range(k)])
-    return groups.select("*", F.inline(cells))
-
-
 def confusion_counts(
     scored: DataFrame, group_cols: Sequence[str], k: int = NUM_CLASSES, zeros: bool = True
 ) -> DataFrame:
-    """n per (group, label, predicted); with ``zeros`` all k*k cells appear."""
+    """n per (group, label, predicted), all k*k cells (zeros included).
+
+    One aggregation per group sums the k*k cell indicators, then the cells
+    are unpivoted; no grid join is needed for the empty cells.
+    """
     g = list(group_cols)
-    counts = scored.groupBy(*g, "label", "predicted").agg(F.count(F.lit(1)).alias("n"))
-    if not zeros:
-        return counts
-    grid = with_class_grid(counts.select(*g).distinct(), k)
-    return (
-        grid.join(counts, on=[*g, "label", "predicted"], how="left")
-        .select(*g, "label", "predicted", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+    cells = [(a, b) for a in range(k) for b in range(k)]
+    agg = scored.groupBy(*g).agg(
+        *[
+            F.sum(((F.col("label") == a) & (F.col("predicted") == b)).cast("long")).alias(f"c{a}_{b}")
+            for a, b in cells
+        ]
     )
+    stack = F.inline(F.array(*[
+        F.struct(F.lit(a).alias("label"), F.lit(b).alias("predicted"), F.col(f"c{a}_{b}").alias("n")) for a, b in cells
+    ]))
+    out = agg.select(*g, stack).select(*g, "label", "predicted", F.col("n").cast("bigint"))
+    return out if zeros else out.where(F.col("n") > 0)
 
 
 def per_class_counts(scored: DataFrame, group_cols: Sequence[str], k: int = NUM_CLASSES) -> DataFrame:
-    """support, predicted_n and tp per (group, class_id), all k classes present."""
+    """support, predicted_n and tp per (group, class_id), all k classes present,
+    from one aggregation per group."""
     g = list(group_cols)
-    cm = confusion_counts(scored, g, k, zeros=True)
-    true = cm.groupBy(*g, F.col("label").alias("class_id")).agg(F.sum("n").alias("support"))
-    pred = cm.groupBy(*g, F.col("predicted").alias("class_id")).agg(
-        F.sum("n").alias("predicted_n"),
-        F.sum(F.when(F.col("label") == F.col("predicted"), F.col("n")).otherwise(0)).alias("tp"),
+    label, pred = F.col("label"), F.col("predicted")
+    agg = scored.groupBy(*g).agg(
+        *[F.sum((label == c).cast("long")).alias(f"s{c}") for c in range(k)],
+        *[F.sum((pred == c).cast("long")).alias(f"p{c}") for c in range(k)],
+        *[F.sum(((label == c) & (pred == c)).cast("long")).alias(f"t{c}") for c in range(k)],
     )
-    return true.join(pred, on=[*g, "class_id"]).select(
+    stack = F.inline(F.array(*[
+        F.struct(
+            F.lit(c).alias("class_id"),
+            F.col(f"s{c}").alias("support"),
+            F.col(f"p{c}").alias("predicted_n"),
+            F.col(f"t{c}").alias("tp"),
+        )
+        for c in range(k)
+    ]))
+    return agg.select(*g, stack).select(
         *g,
         F.col("class_id").cast("int"),
         F.col("support").cast("bigint"),
@@ -75,31 +87,35 @@ def _f1(tp, support, predicted_n):
 
 
 def classification_metrics(
-    scored: DataFrame, group_cols: Sequence[str], k: int = NUM_CLASSES
+    scored: DataFrame, group_cols: Sequence[str], k: int = NUM_CLASSES, extra_aggs: Sequence = ()
 ) -> DataFrame:
     """n, accuracy and weighted, macro and micro F1 per group.
 
     Per class F1 = 2tp / (2tp + fp + fn), 0 when the denominator is 0; the
-    macro mean covers all k declared classes, absent ones included.
+    macro mean covers all k declared classes, absent ones included.  All
+    counts come from one partially aggregated pass over the rows.
     """
     g = list(group_cols)
-    pc = per_class_counts(scored, g, k).withColumn(
-        "f1", _f1(F.col("tp"), F.col("support"), F.col("predicted_n"))
-    )
-    agg = pc.groupBy(*g).agg(
-        F.sum("support").alias("n"),
-        F.sum("tp").alias("tp"),
-        F.sum(F.col("f1") * F.col("support")).alias("f1_w"),
-        F.sum("f1").alias("f1_sum"),
-        F.sum(F.col("support") + F.col("predicted_n")).alias("denom"),
+    label, pred = F.col("label"), F.col("predicted")
+    agg = scored.groupBy(*g).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum((label == c).cast("long")).alias(f"s{c}") for c in range(k)],
+        *[F.sum((pred == c).cast("long")).alias(f"p{c}") for c in range(k)],
+        *[F.sum(((label == c) & (pred == c)).cast("long")).alias(f"t{c}") for c in range(k)],
+        *[agg_col.alias(name) for name, agg_col in extra_aggs],
     )
+    f1 = [_f1(F.col(f"t{c}"), F.col(f"s{c}"), F.col(f"p{c}")) for c in range(k)]
+    tp = sum((F.col(f"t{c}") for c in range(1, k)), F.col("t0"))
+    weighted = sum((f1[c] * F.col(f"s{c}") for c in range(1, k)), f1[0] * F.col("s0"))
+    denom = sum((F.col(f"s{c}") + F.col(f"p{c}") for c in range(1, k)), F.col("s0") + F.col("p0"))
     return agg.where(F.col("n") > 0).select(
         *g,
         F.col("n").cast("bigint"),
-        (F.col("tp") / F.col("n")).alias("accuracy"),
-        (F.col("f1_w") / F.col("n")).alias("f1_weighted"),
-        (F.col("f1_sum") / F.lit(float(k))).alias("f1_macro"),
-        (2.0 * F.col("tp") / F.col("denom")).alias("f1_micro"),
+        (tp / F.col("n")).alias("accuracy"),
+        (weighted / F.col("n")).alias("f1_weighted"),
+        (sum(f1[1:], f1[0]) / F.lit(float(k))).alias("f1_macro"),
+        (2.0 * tp / denom).alias("f1_micro"),
+        *[F.col(name) for name, _ in extra_aggs],
     )
 
 
@@ -230,18 +246,24 @@ def evaluate(
     group_cols: Sequence[str],
     eps_col: str | None = None,
     k: int = NUM_CLASSES,
+    loss_fn=None,
+    extra_metrics: Sequence = (),
 ) -> DataFrame:
     """Mean loss, accuracy, F1 scores and mean AUC per group, in one plan.
 
-    ``scored`` must already carry ``label``, ``logits`` and ``predicted``;
-    Spark reuses the shared exchange of the scored rows across the branches.
+    ``scored`` must already carry ``label``, ``logits`` and ``predicted``.
+    ``loss_fn(logits, label) -> Column`` replaces the built-in loss, and
+    ``extra_metrics`` adds ``(name, aggregate Column)`` pairs computed in the
+    same aggregation as the counts.
     """
     g = list(group_cols)
-    losses = row_losses(scored, eps_col, k).groupBy(*g).agg(F.avg("loss").alias("loss"))
-    cls = classification_metrics(scored, g, k)
+    rows = row_losses(scored, eps_col, k)
+    if loss_fn is not None:
+        rows = rows.withColumn("loss", loss_fn(F.col("logits"), F.col("label")))
+    cls = classification_metrics(rows, g, k, [("loss", F.avg("loss")), *extra_metrics])
     auc = mean_auc(roc_auc_by_class(scored, g, "logits", k), g)
-    return cls.join(losses, on=g).join(auc, on=g).select(
-        *g, "n", "loss", "accuracy", "f1_weighted", "f1_macro", "f1_micro", "auc_mean"
+    return cls.join(auc, on=g).select(
+        *g, "n", "loss", "accuracy", "f1_weighted", "f1_macro", "f1_micro", "auc_mean", *[n for n, _ in extra_metrics]
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdure.functions.columns import trim_id
+from verdure.session import cut_lineage
 from verdure.plans.labels import current_labels
 from verdure.sources import images as image_source
 from verdure.sources import manifests
@@ -17,7 +18,9 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def probed_files(spark: SparkSession, root: str) -> DataFrame:
-    return image_source.probe_files(_files(spark, root))
+    """Probe metadata of every stored file, materialised once (it is reused
+    by the catalog, quarantine and report branches)."""
+    return cut_lineage(image_source.probe_files(_files(spark, root)))
 
 
 def image_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -27,7 +30,7 @@ def image_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_image_files(spark: SparkSession, root: str) -> DataFrame:
     """One RGB pixel row per image id from its newest usable upload."""
-    return image_source.decode_current(_files(spark, root))
+    return image_source.decode_current(_files(spark, root), probed_files(spark, root))
 
 
 def known_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -95,12 +95,26 @@ def probe_files(files: DataFrame) -> DataFrame:
 
 
 def catalog(probed: DataFrame) -> DataFrame:
-    """The current usable file of every image id (metadata only)."""
+    """The current usable file of every image id (metadata only).
+
+    One aggregation per id keeps the greatest (modified_at, path) together
+    with the file's metadata, so the probe result is read once.
+    """
     usable = probed.where(F.col("status") == codecs.OK)
-    winners = usable.groupBy("image_id").agg(F.max(F.struct("modified_at", "path")).alias("w")).select(
-        "image_id", F.col("w.path").alias("path")
+    best = usable.groupBy("image_id").agg(
+        F.max(F.struct("modified_at", "path", "format", "height", "width", "source_channels", "length")).alias("w")
+    )
+    return best.select(
+        "image_id",
+        F.col("w.path").alias("path"),
+        F.col("w.modified_at").alias("modified_at"),
+        F.col("w.length").alias("length"),
+        F.lit(codecs.OK).alias("status"),
+        F.col("w.format").alias("format"),
+        F.col("w.height").alias("height"),
+        F.col("w.width").alias("width"),
+        F.col("w.source_channels").alias("source_channels"),
     )
-    return usable.join(winners, on=["image_id", "path"], how="left_semi")
 
 
 def not_current_paths(probed: DataFrame, current: DataFrame) -> DataFrame:
@@ -108,9 +122,19 @@ def not_current_paths(probed: DataFrame, current: DataFrame) -> DataFrame:
     return probed.select("path").join(current.select("path"), on="path", how="left_anti")
 
 
-def decode_current(files: DataFrame, probed: DataFrame | None = None) -> DataFrame:
-    """One decoded RGB image per image id, from its current file."""
-    probed = probed if probed is not None else probe_files(files)
+def decode_current(files: DataFrame, probed: DataFrame | None = None, materialize: bool = True) -> DataFrame:
+    """One decoded RGB image per image id, from its current file.
+
+    The key-only probe result is used twice (to pick winners and to list the
+    files that are not current); it is materialised once in the shared
+    checkpoint folder so the content is probed a single time.
+    """
+    if probed is None:
+        probed = probe_files(files)
+        if materialize:
+            from verdure.session import cut_lineage
+
+            probed = cut_lineage(probed)
     current = catalog(probed)
     losers = not_current_paths(probed, current)
     kept = files.join(losers, on="path", how="left_anti")

@@ -211,3 +211,14 @@ def clean_test_manifest(raw_manifest: DataFrame, image_ids: DataFrame) -> DataFr
 def labelled_ids(raw_labels: DataFrame) -> DataFrame:
     """Trimmed, non-empty ids of the raw label manifest."""
     return raw_labels.select(trim_id("image_id").alias("image_id")).where(F.col("image_id") != "").distinct()
+
+
+LABELLED_CSV_SCHEMA = "image_id string, healthy int, multiple_diseases int, rust int, scab int"
+TEST_CSV_SCHEMA = "image_id string"
+
+
+def read_manifest_csv(spark, path: str, labelled: bool = True) -> DataFrame:
+    """Read a labelled (id and four indicators) or unlabelled (id only)
+    manifest CSV with a header, with an explicit schema."""
+    schema = LABELLED_CSV_SCHEMA if labelled else TEST_CSV_SCHEMA
+    return spark.read.schema(schema).option("header", True).csv(path)

@@ -8,9 +8,10 @@ only its own partitions.  After the whole input has arrived, each maintained
 table equals the batch job over the whole table.
 
 Each job runs with ``trigger(availableNow=True)`` and returns its maintained
-table as a DataFrame.  ``source_dir`` and ``table_glob`` say where files
-land; ``state_dir`` and ``checkpoint`` default to fresh folders under the
-shared checkpoint folder.
+table as a DataFrame.  ``source_dir`` is the folder where the table's files
+land (files named ``<table>*.parquet``; default: the table folder);
+``state_dir`` and ``checkpoint`` default to fresh folders under the shared
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -173,7 +174,7 @@ def stream_decode_new_files(
         new_winners = cand.where(newer).select("image_id", F.col("b.modified_at").alias("modified_at"), F.col("b.path").alias("path"))
         winners.write(new_winners, batch_id)
         to_decode = batch.join(new_winners.select("path"), on="path", how="left_semi")
-        decoded = image_source.decode_current(to_decode)
+        decoded = image_source.decode_current(to_decode, materialize=False)
         images.write(with_present(decoded), batch_id)
         probed.unpersist()
         batch.unpersist()
