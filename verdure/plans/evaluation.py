@@ -50,14 +50,17 @@ def _runs_eps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Loss under each run's own loss, accuracy, F1 scores and mean AUC."""
-    scored = labelled_scores(spark, root).join(_runs_eps(spark, root), on="run_id", how="left")
+    """Loss under each run's own loss, accuracy, F1 scores and mean AUC.
+
+    Scores and labels are resolved once and reused by every metric branch.
+    """
+    scored = labelled_scores(spark, root, materialize=True).join(F.broadcast(_runs_eps(spark, root)), on="run_id", how="left")
     return metrics.evaluate(scored, GROUP, eps_col="eps")
 
 
 def per_class_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-class support, precision, recall, F1, AUC and mean loss."""
-    return metrics.per_class_report(labelled_scores(spark, root), GROUP)
+    return metrics.per_class_report(labelled_scores(spark, root, materialize=True), GROUP)
 
 
 def f1_history(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +71,7 @@ def f1_history(spark: SparkSession, root: str) -> DataFrame:
 
 def auc_history(spark: SparkSession, root: str) -> DataFrame:
     """Per-epoch accuracy, per-class and combined AUC and loss."""
-    scored = labelled_scores(spark, root).join(_runs_eps(spark, root), on="run_id", how="left")
+    scored = labelled_scores(spark, root, materialize=True).join(F.broadcast(_runs_eps(spark, root)), on="run_id", how="left")
     ev = metrics.evaluate(scored, GROUP, eps_col="eps")
     per_class = metrics.roc_auc_by_class(scored, GROUP)
     wide = per_class.groupBy(*GROUP).pivot("class_id", [0, 1, 2, 3]).agg(F.first("auc"))

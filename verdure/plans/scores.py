@@ -17,6 +17,7 @@ from verdure.plans.labels import current_labels
 from verdure.sources import scores as score_source
 from verdure.sources.scores import SCORE_KEY
 from verdure.sources.tables import read_table
+from verdure.session import cut_lineage
 
 
 def current_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -29,11 +30,17 @@ def resolve_step_log(spark: SparkSession, root: str) -> DataFrame:
     return score_source.resolve_step_log(read_table(spark, root, "step_log"))
 
 
-def labelled_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Train and valid score rows joined to current labels, with ``predicted``."""
+def labelled_scores(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
+    """Train and valid score rows joined to current labels, with ``predicted``.
+
+    Jobs that feed these rows to several metric branches pass
+    ``materialize=True``: the rows are then written once to the shared
+    checkpoint folder instead of re-running the score resolution per branch.
+    """
     scores = current_scores(spark, root).where(F.col("split").isin("train", "valid"))
     labels = current_labels(spark, root).select("image_id", "label")
-    return scores.join(labels, on="image_id").withColumn("predicted", first_argmax("logits"))
+    out = scores.join(labels, on="image_id").withColumn("predicted", first_argmax("logits"))
+    return cut_lineage(out) if materialize else out
 
 
 def predicted_classes(spark: SparkSession, root: str) -> DataFrame:
