@@ -176,3 +176,18 @@ r AS (SELECT epoch, image_id,
       FROM t)
 SELECT epoch, image_id, ((r - 1) // 16)::INTEGER AS batch, ((r - 1) % 16)::INTEGER AS position FROM r
 """
+
+LABEL_CLASSES_SQL = """
+WITH r AS (SELECT DISTINCT image_id, healthy, multiple_diseases, rust, scab, labelled_at FROM leaf_labels),
+v AS (
+  SELECT image_id, labelled_at, [healthy, multiple_diseases, rust, scab] AS label_vector,
+         CASE WHEN healthy IS NULL OR multiple_diseases IS NULL OR rust IS NULL OR scab IS NULL THEN NULL
+              ELSE (list_position([healthy, multiple_diseases, rust, scab],
+                                  greatest(healthy, multiple_diseases, rust, scab)) - 1)::INTEGER END AS class_index
+  FROM r)
+SELECT image_id, labelled_at, label_vector, class_index,
+       (['healthy', 'multiple_diseases', 'rust', 'scab'])[class_index + 1] AS class_name,
+       CASE WHEN class_index IS NOT NULL THEN
+         [(class_index = 0)::INTEGER, (class_index = 1)::INTEGER, (class_index = 2)::INTEGER, (class_index = 3)::INTEGER] END AS one_hot
+FROM v
+"""
