@@ -166,3 +166,11 @@ def test_decode_stream_equals_batch(spark, mini_root, scratch_dir):
     _split_table(mini_root, "image_files", src, 3, seed=5)
     out = jobs.stream_decode_new_files(spark, mini_root, source_dir=src, state_dir=os.path.join(scratch_dir, "s"), max_files=1)
     _same(out, images.decode_image_files(spark, mini_root))
+
+
+def test_stream_jobs_match_sql(spark, odd):
+    from tests.oracle import assert_same_rows
+    from verdure.plans import heads
+
+    assert_same_rows(jobs.stream_scoring_volume(spark, odd), odd, jobs.SCORING_VOLUME_SQL)
+    assert_same_rows(jobs.stream_score_features(spark, odd), odd, heads.SCORED_FEATURES_SQL)

@@ -326,3 +326,13 @@ def stream_scoring_volume(
     return totals.join(distinct_images, on=["run_id", "window_start"]).select(
         "run_id", "window_start", F.col("rows").cast("bigint"), F.col("unusable").cast("bigint"), F.col("images").cast("bigint")
     )
+
+
+# DuckDB SQL stating the final scoring-volume table over the raw rows.
+SCORING_VOLUME_SQL = """
+SELECT run_id, date_trunc('hour', scored_at) AS window_start, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE NOT coalesce(logits IS NOT NULL AND len(logits) = 4
+            AND list_bool_and(list_transform(logits, lambda x: x IS NOT NULL AND isfinite(x))), false))::BIGINT AS unusable,
+       count(DISTINCT image_id)::BIGINT AS images
+FROM image_scores GROUP BY ALL
+"""
