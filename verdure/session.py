@@ -48,11 +48,13 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, once per application.
+    """Make this package importable by Python workers in local mode.
 
-    When the package is imported from a source folder rather than installed
-    on the executors, it is zipped on the driver and handed to
-    ``SparkContext.addPyFile``, which distributes it to every executor.
+    With a ``local`` master and the package imported from a source folder,
+    the Python workers may start in another folder; the package is zipped
+    and handed to ``SparkContext.addPyFile``.  On a cluster the package is
+    expected to be installed on the executors or passed with ``--py-files``,
+    so nothing is staged on the driver's disk.
     """
     import os
     import tempfile
@@ -63,6 +65,8 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     _SHIPPED.add(app)
+    if not sc.master.startswith("local"):
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     if "site-packages" in pkg_dir or "dist-packages" in pkg_dir:
         return
