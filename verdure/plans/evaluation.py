@@ -341,3 +341,29 @@ t AS (SELECT image_id, label, sum(n) AS votes, arg_max(predicted, (n, -predicted
       FROM c GROUP BY ALL)
 SELECT image_id, label, top_class::INTEGER AS top_class, top_votes::BIGINT AS top_votes, votes::BIGINT AS votes
 FROM t WHERE votes >= 3 AND top_class <> label AND top_votes * 2 > votes"""
+
+
+def _learning_curves_sql() -> str:
+    from verdure.plans.scores import RESOLVED_STEP_LOG_SQL
+
+    metric_values = "(VALUES ('loss'), ('accuracy'), ('f1_weighted'), ('f1_macro'), ('f1_micro')) m(metric)"
+    return f"""WITH {_metric_ctes()},
+steps AS ({RESOLVED_STEP_LOG_SQL}),
+el AS (SELECT run_id, epoch,
+              sum(loss * batch_rows) FILTER (WHERE loss IS NOT NULL) / sum(batch_rows) FILTER (WHERE loss IS NOT NULL) AS loss
+       FROM steps GROUP BY ALL),
+ev_long AS (
+  SELECT e.run_id, e.epoch, e.split, m.metric,
+         CASE m.metric WHEN 'loss' THEN e.loss WHEN 'accuracy' THEN e.accuracy WHEN 'f1_weighted' THEN e.f1_weighted
+                       WHEN 'f1_macro' THEN e.f1_macro ELSE e.f1_micro END AS value
+  FROM evaluation e, {metric_values}),
+epochs AS (SELECT run_id, epoch FROM evaluation WHERE split = 'valid' UNION SELECT run_id, epoch FROM el),
+grid AS (SELECT e.run_id, e.epoch, m.metric FROM epochs e, {metric_values}),
+tr AS (SELECT run_id, epoch, metric, value FROM ev_long WHERE split = 'train' AND metric <> 'loss'
+       UNION ALL SELECT run_id, epoch, 'loss', loss FROM el),
+va AS (SELECT run_id, epoch, metric, value FROM ev_long WHERE split = 'valid')
+SELECT g.run_id, g.epoch, g.metric, tr.value AS train, va.value AS valid
+FROM grid g LEFT JOIN tr USING (run_id, epoch, metric) LEFT JOIN va USING (run_id, epoch, metric)"""
+
+
+LEARNING_CURVES_SQL = _learning_curves_sql()
