@@ -228,6 +228,7 @@ def clamp_channels(t: np.ndarray) -> np.ndarray:
     return np.minimum(np.maximum(t, lo), hi)
 
 
+# The fixed gentle blur: centre weight 188, edge neighbours 2, corners 1, over 200.
 GENTLE_KERNEL = np.array([[1, 2, 1], [2, 188, 2], [1, 2, 1]], dtype=np.float64) / 200.0
 
 

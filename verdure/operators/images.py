@@ -57,7 +57,9 @@ def rowwise(fn: Callable, return_type: T.StructType):
     return F.pandas_udf(run, return_type).asNondeterministic()
 
 
-def _apply(df: DataFrame, fn: Callable, out_type: T.StructType, in_cols, keep=("image_id",)) -> DataFrame:
+def apply_rowwise(df: DataFrame, fn: Callable, out_type: T.StructType, in_cols, keep=("image_id",)) -> DataFrame:
+    """Apply ``fn(*in_cols)`` per row in Arrow batches; keep ``keep`` columns
+    and add the fields of ``out_type``."""
     limit_image_batches(df)
     udf = rowwise(fn, out_type)
     res = df.select(*keep, udf(F.struct(*in_cols)).alias("_r"))
@@ -89,7 +91,7 @@ def _tensor_of(c, h, w, values) -> np.ndarray:
 
 def map_images(df: DataFrame, kernel: Callable, *param_cols, keep=("image_id",)) -> DataFrame:
     """Apply an image -> image kernel (plus per-row parameter columns)."""
-    return _apply(df, _image_kernel(kernel), IMAGE_OUT, ["height", "width", "pixels", *param_cols], keep)
+    return apply_rowwise(df, _image_kernel(kernel), IMAGE_OUT, ["height", "width", "pixels", *param_cols], keep)
 
 
 def resize_images(df: DataFrame, height: int = 224, width: int = 224, method: str = "bicubic") -> DataFrame:
@@ -163,7 +165,7 @@ def map_tensor_of_image(df: DataFrame, kernel: Callable[[np.ndarray], np.ndarray
             return (None, None, None, None)
         return _tensor_result(kernel(px.to_tensor(px.to_image(h, w, data)), *params))
 
-    return _apply(df, fn, TENSOR_OUT, ["height", "width", "pixels", *param_cols], keep)
+    return apply_rowwise(df, fn, TENSOR_OUT, ["height", "width", "pixels", *param_cols], keep)
 
 
 def map_tensors(df: DataFrame, kernel: Callable[[np.ndarray], np.ndarray | None], keep=("image_id",)) -> DataFrame:
@@ -174,7 +176,7 @@ def map_tensors(df: DataFrame, kernel: Callable[[np.ndarray], np.ndarray | None]
             return (None, None, None, None)
         return _tensor_result(kernel(_tensor_of(c, h, w, values)))
 
-    return _apply(df, fn, TENSOR_OUT, ["channels", "height", "width", "values"], keep)
+    return apply_rowwise(df, fn, TENSOR_OUT, ["channels", "height", "width", "values"], keep)
 
 
 def to_normalized_tensor(df: DataFrame) -> DataFrame:
@@ -193,7 +195,7 @@ def denormalize_tensor(tensors: DataFrame, rescale: bool = False) -> DataFrame:
         img = px.denormalize(_tensor_of(c, h, w, values), rescale)
         return (int(h), int(w), px.to_bytes(img))
 
-    return _apply(tensors, fn, IMAGE_OUT, ["channels", "height", "width", "values"])
+    return apply_rowwise(tensors, fn, IMAGE_OUT, ["channels", "height", "width", "values"])
 
 
 def rescale_tensor(tensors: DataFrame) -> DataFrame:
@@ -251,7 +253,7 @@ def conv_gradients(df: DataFrame, stride: int = 1, pad: int = 1) -> DataFrame:
         return (np.concatenate([dw.ravel(), db]),)
 
     n_w = w.size
-    parts = _apply(df, fn, out_type, ["height", "width", "pixels"])
+    parts = apply_rowwise(df, fn, out_type, ["height", "width", "pixels"])
     return (
         parts.select(F.posexplode("grad").alias("pos", "value"))
         .groupBy("pos")
@@ -310,7 +312,7 @@ def extract_patches(df: DataFrame, field_height: int = 3, field_width: int = 3,
         ho, wo = p.shape[:2]
         return ([(y, x, p[y, x]) for y in range(ho) for x in range(wo)],)
 
-    out = _apply(df, fn, PATCH_TYPE, ["height", "width", "pixels"])
+    out = apply_rowwise(df, fn, PATCH_TYPE, ["height", "width", "pixels"])
     return out.select("image_id", F.inline("patches"))
 
 
@@ -373,7 +375,7 @@ def augmentation_variants(df: DataFrame, angle: float = 25.0) -> DataFrame:
         ]
         return ([(n, int(o.shape[0]), int(o.shape[1]), px.to_bytes(o)) for n, o in outs],)
 
-    out = _apply(df, fn, out_type, ["height", "width", "pixels"])
+    out = apply_rowwise(df, fn, out_type, ["height", "width", "pixels"])
     return out.select("image_id", F.inline("variants"))
 
 
@@ -409,7 +411,7 @@ def prepare_views(df: DataFrame, seed: int = 23, epochs: int = 3, size: int = 22
         return _tensor_result(px.normalize(px.to_tensor(img)))
 
     keep = ("image_id", "epoch", "label", "angle", "hflip", "vflip", "brightness", "contrast")
-    out = _apply(
+    out = apply_rowwise(
         drawn, fn, TENSOR_OUT,
         ["height", "width", "pixels", "angle", "hflip", "vflip", "brightness", "contrast", "brightness_first"],
         keep,

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from verdure.functions import network as nn
 from verdure.functions import pixels as px
 from verdure.functions.columns import class_name
-from verdure.operators.images import _apply, TENSOR_OUT, limit_image_batches
+from verdure.operators.images import TENSOR_OUT, apply_rowwise, limit_image_batches
 from verdure.plans.images import decode_image_files, labelled_image_table
 
 
@@ -32,7 +32,7 @@ def extract_backbone_features(spark: SparkSession, root: str, net: nn.Network |
         return (None if f is None else f.astype(np.float64),)
 
     images = decode_image_files(spark, root).select("image_id", "height", "width", "pixels")
-    out = _apply(images, fn, out_type, ["height", "width", "pixels"])
+    out = apply_rowwise(images, fn, out_type, ["height", "width", "pixels"])
     return out.where(F.col("features").isNotNull()).select("image_id", F.lit(backbone).alias("backbone"), "features")
 
 
@@ -50,7 +50,7 @@ def explain_saliency_maps(spark: SparkSession, root: str, net: nn.Network | None
         return (1, int(s.shape[0]), int(s.shape[1]), s.ravel())
 
     rows = labelled_image_table(spark, root).select("image_id", "label", "height", "width", "pixels")
-    out = _apply(rows, fn, TENSOR_OUT, ["height", "width", "pixels", "label"], keep=("image_id", "label"))
+    out = apply_rowwise(rows, fn, TENSOR_OUT, ["height", "width", "pixels", "label"], keep=("image_id", "label"))
     return out.where(F.col("values").isNotNull()).select(
         "image_id", F.col("label").alias("class_id"), "height", "width", F.col("values").alias("saliency")
     )
@@ -66,7 +66,7 @@ def class_mean_images(spark: SparkSession, root: str, size: int = 32) -> DataFra
         return (px.to_tensor(img).ravel(),)
 
     rows = labelled_image_table(spark, root).select("image_id", "label", "height", "width", "pixels")
-    vecs = _apply(rows, fn, out_type, ["height", "width", "pixels"], keep=("image_id", "label"))
+    vecs = apply_rowwise(rows, fn, out_type, ["height", "width", "pixels"], keep=("image_id", "label"))
     sums = vecs.select("label", F.posexplode("v").alias("i", "x")).groupBy("label", "i").agg(F.avg("x").alias("x"))
     return sums.groupBy("label").agg(F.array_sort(F.collect_list(F.struct("i", "x"))).alias("ix")).select(
         F.col("label").alias("class_id"), F.transform("ix", lambda s: s["x"]).alias("mean")
