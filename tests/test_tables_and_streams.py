@@ -174,3 +174,23 @@ def test_stream_jobs_match_sql(spark, odd):
 
     assert_same_rows(jobs.stream_scoring_volume(spark, odd), odd, jobs.SCORING_VOLUME_SQL)
     assert_same_rows(jobs.stream_score_features(spark, odd), odd, heads.SCORED_FEATURES_SQL)
+
+
+def test_image_folder_source_decodes_like_the_table(spark, scratch_dir):
+    from verdure.sources import images as image_source
+
+    rng = np.random.default_rng(3)
+    folder = os.path.join(scratch_dir, "imgs")
+    os.makedirs(os.path.join(folder, "sub"))
+    pics = {"a1": rng.integers(0, 256, (3, 4, 3)).astype(np.uint8), "b2": rng.integers(0, 256, (2, 2, 3)).astype(np.uint8)}
+    with open(os.path.join(folder, "a1.bmp"), "wb") as fh:
+        fh.write(codecs.encode_bmp(pics["a1"]))
+    with open(os.path.join(folder, "sub", "b2.png"), "wb") as fh:
+        fh.write(codecs.encode_png(pics["b2"], 2))
+    with open(os.path.join(folder, "broken.bmp"), "wb") as fh:
+        fh.write(codecs.encode_bmp(pics["a1"])[:-4])
+    files = image_source.read_image_folder(spark, folder)
+    decoded = {r.image_id: r for r in image_source.decode_current(files, materialize=False).collect()}
+    assert set(decoded) == {"a1", "b2"}
+    for k, rgb in pics.items():
+        assert decoded[k].pixels == rgb.tobytes()

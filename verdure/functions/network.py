@@ -66,6 +66,14 @@ def saliency(net: Network, x: np.ndarray, cls: int) -> np.ndarray | None:
     return None if g is None else np.abs(g).max(axis=0)
 
 
+def class_ascent_step(net: Network, img: np.ndarray, cls: int, l2: float, lr: float) -> np.ndarray:
+    """One regularised ascent step: img + lr * (d score[cls] / d img - 2 * l2 * img)."""
+    g = net.input_gradient(img, cls)
+    if g is None:
+        return img
+    return img + lr * (g - 2 * l2 * img)
+
+
 def class_visualization(
     net: Network,
     start: np.ndarray,
@@ -89,13 +97,12 @@ def class_visualization(
     """
     rng = np.random.default_rng(seed)
     img = start.copy()
+    if net.features(img) is None:  # too small for the network's pooling
+        return
     for t in range(rounds):
         ox, oy = (int(v) for v in rng.integers(0, max_jitter + 1, size=2))
         img = np.roll(img, (oy, ox), axis=(1, 2))
-        g = net.input_gradient(img, cls)
-        if g is None:
-            return
-        img = img + lr * (g - 2 * l2 * img)
+        img = class_ascent_step(net, img, cls, l2, lr)
         img = np.roll(img, (-oy, -ox), axis=(1, 2))
         img = px.clamp_channels(img)
         if t % blur_every == 0:

@@ -164,3 +164,18 @@ def quarantine(probed: DataFrame, known_ids: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("path", "image_id", "reason", F.col("length").cast("bigint"))
     )
+
+
+def read_image_folder(spark, path: str, recursive: bool = True) -> DataFrame:
+    """List and read raw files under ``path`` with Spark's ``binaryFile``
+    source, in the stored-files layout (path, modified_at, length, content),
+    so the probe, catalog and decode steps run on a folder as well."""
+    reader = spark.read.format("binaryFile")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.load(path).select(
+        "path",
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").cast("long").alias("length"),
+        "content",
+    )
