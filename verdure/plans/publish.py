@@ -2,8 +2,9 @@
 
 Tables are written as Parquet (partitioned where readers filter); results
 files that people open (histories, rate traces, the submission) are CSV in
-the layout the training scripts used.  All writes overwrite their target,
-so a re-run after a failure leaves no duplicates.
+the layout the training scripts used.  Every writer refuses an existing
+target instead of replacing it, so a re-run needs a fresh output path and
+nothing a caller pointed at is ever deleted.
 """
 
 from __future__ import annotations
@@ -26,17 +27,17 @@ AUC_HISTORY_READ_SCHEMA = (
 
 def publish_current_labels(spark: SparkSession, root: str, path: str) -> None:
     """The current label table, as Parquet."""
-    labels.ingest_labels(spark, root).write.mode("overwrite").parquet(path)
+    labels.ingest_labels(spark, root).write.mode("errorifexists").parquet(path)
 
 
 def publish_decoded_images(spark: SparkSession, root: str, path: str) -> None:
     """The decoded image table, as Parquet partitioned by format."""
-    images.decode_image_files(spark, root).write.mode("overwrite").partitionBy("format").parquet(path)
+    images.decode_image_files(spark, root).write.mode("errorifexists").partitionBy("format").parquet(path)
 
 
 def publish_test_manifest(spark: SparkSession, root: str, path: str) -> None:
     """The cleaned test manifest, as Parquet."""
-    images.ingest_test_manifest(spark, root).write.mode("overwrite").parquet(path)
+    images.ingest_test_manifest(spark, root).write.mode("errorifexists").parquet(path)
 
 
 def publish_f1_histories(spark: SparkSession, root: str, path: str) -> None:
@@ -63,7 +64,7 @@ def publish_lr_traces(spark: SparkSession, root: str, path: str) -> None:
 def publish_submission(spark: SparkSession, root: str, path: str) -> None:
     """The submission CSV: class probabilities first, image_id last."""
     out = predictions.predict_tta_ensemble(spark, root)
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    out.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
 
 
 def submission_columns() -> list[str]:

@@ -26,7 +26,11 @@ class VersionedTable:
         self.key_cols = list(key_cols)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows (with a ``present`` flag) as its partition."""
+        """Write one batch's rows (with a ``present`` flag) as its partition.
+
+        Only this table's own ``batch_id=<n>`` partition is replaced, which
+        is what makes a replayed micro-batch apply exactly once.
+        """
         cols = [f.name for f in self.schema.fields]
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
