@@ -145,3 +145,19 @@ def test_schedule_laws(spark):
     oc = [x.lr for x in steps.select(one_cycle_lr(F.lit(6e-3), F.col("t"), F.lit(100.0)).alias("lr")).orderBy("t").collect()]
     assert max(oc) == pytest.approx(6e-3) and int(np.argmax(oc)) == 25
     assert min(oc) == pytest.approx(1e-3)
+
+
+def test_hot_group_is_spread_over_balanced_buckets(spark):
+    # one group holds a third of all rows, with heavy value repetition
+    rng = random.Random(9)
+    hot = [("hot", round(rng.gauss(0, 1), 2)) for _ in range(6000)]
+    cold = [(f"g{i % 40}", rng.random()) for i in range(12000)]
+    df = spark.createDataFrame(hot + cold, "g string, v double")
+    per_value = df.groupBy("g", "v").count()
+    b = ranking.quantile_buckets(per_value, ["g"], "v", buckets=32)
+    sizes = [r["count"] for r in b.where(F.col("g") == "hot").groupBy("_bucket").agg(F.sum("count").alias("count")).collect()]
+    assert len(sizes) >= 24
+    assert max(sizes) <= 3 * (6000 / 32)
+    # buckets are order-preserving: every value of a lower bucket is below every value of a higher one
+    edges = b.where(F.col("g") == "hot").groupBy("_bucket").agg(F.min("v").alias("lo"), F.max("v").alias("hi")).orderBy("_bucket").collect()
+    assert all(a.hi < c.lo for a, c in zip(edges, edges[1:]))
