@@ -34,10 +34,9 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+        configured = session.conf.get("spark.checkpoint.dir", None)
+        session.sparkContext.setCheckpointDir(configured or f"{scratch}/checkpoints")
     yield session
 
 
