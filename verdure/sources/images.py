@@ -170,6 +170,9 @@ def read_image_folder(spark, path: str, recursive: bool = True) -> DataFrame:
     """List and read raw files under ``path`` with Spark's ``binaryFile``
     source, in the stored-files layout (path, modified_at, length, content),
     so the probe, catalog and decode steps run on a folder as well."""
+    from verdure.session import ship_package
+
+    ship_package(spark)
     reader = spark.read.format("binaryFile")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")

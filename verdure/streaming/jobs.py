@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from verdure.functions.columns import usable_vector
 from verdure.operators import heads as head_ops
-from verdure.session import scratch_path
+from verdure.session import scratch_path, ship_package
 from verdure.sources import images as image_source
 from verdure.sources import manifests
 from verdure.sources import scores as score_source
@@ -57,6 +57,7 @@ LABEL_QUARANTINE = T.StructType([
 
 
 def _stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None):
+    ship_package(spark)
     reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
