@@ -194,3 +194,11 @@ def test_image_folder_source_decodes_like_the_table(spark, scratch_dir):
     assert set(decoded) == {"a1", "b2"}
     for k, rgb in pics.items():
         assert decoded[k].pixels == rgb.tobytes()
+
+
+def test_class_exemplars_and_labelled_images(spark, mini_root):
+    ex = {r.class_id: (r.image_id, r.height, r.width) for r in images.class_exemplars(spark, mini_root).collect()}
+    # rust's only image (trn004) is truncated, so that class has no exemplar
+    assert ex == {0: ("trn001", 3, 2), 1: ("trn003", 1, 1), 3: ("trn002", 4, 5)}
+    table = {r.image_id: r.label for r in images.labelled_image_table(spark, mini_root).collect()}
+    assert table == {"trn001": 0, "trn002": 3, "trn003": 1, "trn006": 3}
