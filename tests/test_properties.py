@@ -57,3 +57,20 @@ def test_probabilities_sum_to_one_and_are_shift_invariant(spark, odd):
     for r in shifted.select(softmax("logits").alias("p"), softmax("shifted").alias("q")).collect():
         assert sum(r.p) == pytest.approx(1.0, abs=1e-12)
         assert r.p == pytest.approx(r.q, abs=1e-9)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_every_file_is_current_or_quarantined_once(spark, request, which):
+    from verdure.plans import images
+
+    root = request.getfixturevalue(which)
+    files = read_table(spark, root, "image_files").select("path")
+    quarantined = images.quarantine_image_files(spark, root).select("path")
+    current_known = (
+        images.image_catalog(spark, root)
+        .join(images.known_ids(spark, root), on="image_id", how="left_semi")
+        .select("path")
+    )
+    assert quarantined.count() == quarantined.distinct().count()
+    assert current_known.join(quarantined, on="path", how="inner").count() == 0
+    assert files.count() == quarantined.count() + current_known.count()
