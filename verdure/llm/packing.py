@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdure.llm.digests import ids_crc32
@@ -149,15 +148,3 @@ def pack_documents(spark: SparkSession, root: str, vocabulary: str | None = None
     tokens = encode(corpus_table(spark, root, "documents"), vocabulary or vocabulary_path("word_bpe_49k.json"), end_id=2)
     return pack(tokens).select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
-
-def packed_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """The sequences themselves, from a table of documents: one row per
-    sequence with its ids and the pieces that make it up."""
-    pieces = pack(encode(docs, vocabulary, end_id=2))
-    piece = F.struct("offset", "doc_id", "start", "length", "ids")
-    whole = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-    return whole.select(
-        "sequence_id",
-        F.flatten("pieces.ids").alias("ids"),
-        F.transform("pieces", lambda p: F.struct(p.doc_id, p.start, p.length, p.offset)).alias("pieces"),
-    )
