@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 #: Marks a cut; a text that holds it is encoded in one go.
 _CUT = "\x00"
 #: Texts are worked on in slices of about so many bytes.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Distinct pieces remembered per worker; beyond it the memory starts afresh.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 400_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
