@@ -68,14 +68,15 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     """
     payload = F.coalesce(F.col(html), F.lit(""))
     rows = pages.select(F.col(key).alias("_key"), F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]", "").alias("_url"), payload.alias("_payload"))
-    rows = rows.withColumn("_digest", sha1_base32(F.col("_payload")))
+    # A name that is never null lets joins and windows share one shuffle.
+    rows = rows.withColumns({"_digest": sha1_base32(F.col("_payload")), "_name": F.coalesce(F.col("_key").cast("string"), F.lit("-"))})
 
     # Which page holds each payload is settled on keys and digests alone.
-    keys = rows.groupBy("_key", "_digest").agg(F.lit(1))
+    keys = rows.select("_key", "_name", "_digest").distinct()
     holders = keys.groupBy("_digest").agg(F.max("_key").alias("_holder"))
-    holders = keys.join(holders, "_digest").select(F.col("_key").alias("_k"), F.col("_digest").alias("_d"), "_holder")
-    rows = rows.join(holders, F.col("_key").eqNullSafe(F.col("_k")) & (F.col("_digest") == F.col("_d")))
-    rows = rows.withColumn("_copy", F.row_number().over(Window.partitionBy("_key", "_digest").orderBy("_url")))
+    holders = keys.join(holders, "_digest").select("_name", "_digest", "_holder")
+    rows = rows.join(holders, ["_name", "_digest"])
+    rows = rows.withColumn("_copy", F.row_number().over(Window.partitionBy("_name", "_digest").orderBy("_url")))
     holds = F.col("_key").eqNullSafe(F.col("_holder")) & (F.col("_copy") == 1)
 
     def record_id(kind: str, page: str, copy: Column) -> Column:
