@@ -29,8 +29,8 @@ from verdure.llm.tokens import (
     id_lists,
     offsets_of,
     slices,
-    string_column,
     take_ragged,
+    text_slices,
     tokenizer,
     vocabulary_path,
 )
@@ -50,13 +50,12 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", key: str = "doc_i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(vocabulary)
         for batch in batches:
-            texts = string_column(batch.column(1))
-            for a, b in slices(texts):
-                at, ids = known.encode(texts.slice(a, b - a))
+            for a, texts in text_slices(batch.column(1)):
+                at, ids = known.encode(texts)
                 if end_id is not None:
                     ids = np.insert(ids, at[1:], end_id)
                     at = at + np.arange(len(at))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), id_lists(at, ids)], names=[key, "ids"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, len(texts)), id_lists(at, ids)], names=[key, "ids"])
 
     return df.select(key, text).mapInArrow(run, schema)
 
@@ -156,9 +155,8 @@ def encode_by_chunks(df: DataFrame, vocabulary: str, text: str = "text", key: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = chunk_encoder(vocabulary)
         for batch in batches:
-            texts = string_column(batch.column(1))
-            for a, b in slices(texts):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), id_lists(*chunks.encode(texts.slice(a, b - a)))], names=[key, "ids"])
+            for a, texts in text_slices(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, len(texts)), id_lists(*chunks.encode(texts))], names=[key, "ids"])
 
     return df.select(key, text).mapInArrow(run, schema)
 

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from verdure.llm.components import connected_components
 from verdure.llm.tables import corpus_table, stored
-from verdure.llm.tokens import offsets_of, slices, string_column
+from verdure.llm.tokens import offsets_of, text_slices
 
 #: Ratio between the largest sizes of two neighbouring bands.
 BAND_GROWTH = 1.25
@@ -133,9 +133,8 @@ def sketches(docs: DataFrame, key: str, text: str, words: int, threshold: int) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(threshold)
         for batch in batches:
-            texts = string_column(batch.column(1))
-            for a, b in slices(texts):
-                sets = shingle_sets(texts.slice(a, b - a), words)
+            for a, texts in text_slices(batch.column(1)):
+                sets = shingle_sets(texts, words)
                 count = np.array([len(s) for s in sets], dtype=np.int64)
                 # Sets that only equal ones can link with need no sketch.
                 own = [list(bands.of(len(s))) if bands.most_apart(len(s)) else [] for s in sets]
@@ -148,7 +147,7 @@ def sketches(docs: DataFrame, key: str, text: str, words: int, threshold: int) -
                     sums = np.array([mixed(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
                 xors = np.array([np.bitwise_xor.reduce(s) for s in sets], dtype=np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(count), pa.array(sums), pa.array(xors), pa.ListArray.from_arrays(pa.array(offsets_of(np.array([len(j) for j in own], dtype=np.int64)).astype(np.int32)), pairs)],
+                    [batch.column(0).slice(a, len(texts)), pa.array(count), pa.array(sums), pa.array(xors), pa.ListArray.from_arrays(pa.array(offsets_of(np.array([len(j) for j in own], dtype=np.int64)).astype(np.int32)), pairs)],
                     names=schema.names,
                 )
 
@@ -160,12 +159,11 @@ def hashed_sets(docs: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = string_column(batch.column(1))
-            for a, b in slices(texts):
-                sets = shingle_sets(texts.slice(a, b - a), words)
+            for a, texts in text_slices(batch.column(1)):
+                sets = shingle_sets(texts, words)
                 at = offsets_of(np.array([len(s) for s in sets], dtype=np.int64)).astype(np.int32)
                 flat = np.concatenate(sets).view(np.int64)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.ListArray.from_arrays(pa.array(at), pa.array(flat))], names=["id", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, len(texts)), pa.ListArray.from_arrays(pa.array(at), pa.array(flat))], names=["id", "shingles"])
 
     return docs.select("id", "text").mapInArrow(run, "id long, shingles array<bigint>")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -67,7 +68,17 @@ def string_column(column: pa.Array) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
-def slices(texts: pa.Array, most: int = SLICE_BYTES):
+def text_slices(column: pa.Array, rows: int = 1000) -> Iterator[tuple[int, pa.Array]]:
+    """``(first row, texts)`` of a batch's text column, in slices of a few
+    megabytes, so that no task holds work space for a whole batch."""
+    for start in range(0, len(column), rows):
+        texts = string_column(column.slice(start, rows))
+        for a, b in slices(texts):
+            yield start + a, texts.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
+
+
+def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``most`` bytes of text, one row at least."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     at = 0
