@@ -46,7 +46,7 @@ def hash_uint32(text: Column) -> Column:
 def elements(c, k: int = NUM_CLASSES) -> list[Column]:
     """The first ``k`` elements of an array column as separate columns."""
     arr = _col(c)
-    return [arr.getItem(i) for i in range(k)]
+    return [F.get(arr, F.lit(i)) for i in range(k)]
 
 
 def is_finite(x: Column) -> Column:
@@ -168,8 +168,3 @@ def indicator_columns(label, k: int = NUM_CLASSES) -> list[Column]:
     idx = _col(label)
     return [(idx == i).cast("int").alias(CLASS_NAMES[i]) for i in range(k)]
 
-
-def lin_comb(v1, v2, beta) -> Column:
-    """beta * v1 + (1 - beta) * v2 for scalar columns."""
-    b = beta if isinstance(beta, Column) else F.lit(float(beta))
-    return b * _col(v1) + (F.lit(1.0) - b) * _col(v2)

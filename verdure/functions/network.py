@@ -65,47 +65,3 @@ def saliency(net: Network, x: np.ndarray, cls: int) -> np.ndarray | None:
     g = net.input_gradient(x, cls)
     return None if g is None else np.abs(g).max(axis=0)
 
-
-def class_ascent_step(net: Network, img: np.ndarray, cls: int, l2: float, lr: float) -> np.ndarray:
-    """One regularised ascent step: img + lr * (d score[cls] / d img - 2 * l2 * img)."""
-    g = net.input_gradient(img, cls)
-    if g is None:
-        return img
-    return img + lr * (g - 2 * l2 * img)
-
-
-def class_visualization(
-    net: Network,
-    start: np.ndarray,
-    cls: int,
-    rounds: int = 100,
-    lr: float = 25.0,
-    l2: float = 1e-3,
-    max_jitter: int = 16,
-    blur_every: int = 10,
-    sigma: float = 0.5,
-    snapshot_every: int = 25,
-    seed: int = 0,
-):
-    """Regularised, jittered, blurred gradient ascent on one class score.
-
-    Each round: roll by seeded offsets in 0..max_jitter, step along the
-    score gradient minus the L2 penalty, roll back, clamp every channel to
-    the range real pixels give, and blur every ``blur_every`` rounds.
-    Yields (round, tensor) snapshots at the first, every
-    ``snapshot_every``-th and the last round.
-    """
-    rng = np.random.default_rng(seed)
-    img = start.copy()
-    if net.features(img) is None:  # too small for the network's pooling
-        return
-    for t in range(rounds):
-        ox, oy = (int(v) for v in rng.integers(0, max_jitter + 1, size=2))
-        img = np.roll(img, (oy, ox), axis=(1, 2))
-        img = class_ascent_step(net, img, cls, l2, lr)
-        img = np.roll(img, (-oy, -ox), axis=(1, 2))
-        img = px.clamp_channels(img)
-        if t % blur_every == 0:
-            img = px.gaussian_blur(img, sigma)
-        if t == 0 or (t + 1) % snapshot_every == 0 or t == rounds - 1:
-            yield t, img.copy()

@@ -354,6 +354,8 @@ def extract_patches(x: np.ndarray, fh: int, fw: int, pad: int, stride: int) -> n
     c = x.shape[0]
     ho = conv_out_size(x.shape[1], fh, pad, stride)
     wo = conv_out_size(x.shape[2], fw, pad, stride)
+    if ho < 1 or wo < 1:  # the window exceeds the padded image
+        return np.zeros((0, 0, c * fh * fw))
     win = _windows(x, fh, fw, pad, stride)[:, :ho, :wo]  # (C, H', W', fh, fw)
     return win.transpose(1, 2, 0, 3, 4).reshape(ho, wo, c * fh * fw)
 

@@ -1,22 +1,19 @@
-"""Backbone features, saliency maps and class visualisation over the image
-tables, using the built-in convolutional network of
+"""Backbone features and saliency maps over the image tables, using the built-in convolutional network of
 :mod:`verdure.functions.network` (a user network with the same interface can
 be passed instead).  Every per-image computation runs inside Arrow-batched
-tasks; only the per-class mean image is aggregated across images.
+tasks.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdure.functions import network as nn
 from verdure.functions import pixels as px
-from verdure.functions.columns import class_name
-from verdure.operators.images import TENSOR_OUT, apply_rowwise, limit_image_batches
+from verdure.operators.images import TENSOR_OUT, apply_rowwise
 from verdure.plans.images import decode_image_files, labelled_image_table
 
 
@@ -54,47 +51,3 @@ def explain_saliency_maps(spark: SparkSession, root: str, net: nn.Network | None
     return out.where(F.col("values").isNotNull()).select(
         "image_id", F.col("label").alias("class_id"), "height", "width", F.col("values").alias("saliency")
     )
-
-
-def class_mean_images(spark: SparkSession, root: str, size: int = 32) -> DataFrame:
-    """Per class, the mean of its labelled images resized to size x size
-    (summed per pixel position with partial aggregation)."""
-    out_type = T.StructType([T.StructField("v", T.ArrayType(T.DoubleType()))])
-
-    def fn(h, w, data):
-        img = px.resize(px.to_image(h, w, data), size, size, "bilinear")
-        return (px.to_tensor(img).ravel(),)
-
-    rows = labelled_image_table(spark, root).select("image_id", "label", "height", "width", "pixels")
-    vecs = apply_rowwise(rows, fn, out_type, ["height", "width", "pixels"], keep=("image_id", "label"))
-    sums = vecs.select("label", F.posexplode("v").alias("i", "x")).groupBy("label", "i").agg(F.avg("x").alias("x"))
-    return sums.groupBy("label").agg(F.array_sort(F.collect_list(F.struct("i", "x"))).alias("ix")).select(
-        F.col("label").alias("class_id"), F.transform("ix", lambda s: s["x"]).alias("mean")
-    )
-
-
-def class_visualization(
-    spark: SparkSession, root: str, net: nn.Network | None = None, size: int = 32, rounds: int = 100, seed: int = 23
-) -> DataFrame:
-    """Class prototypes by gradient ascent, one row per (class, snapshot).
-
-    Each class starts from its mean labelled image (normalised) plus seeded
-    noise; the final snapshot is also returned as displayable pixels.
-    """
-    net = net or nn.rule_network()
-    means = class_mean_images(spark, root, size)
-    schema = "class_id int, round int, height int, width int, values array<double>, pixels binary"
-    limit_image_batches(means)
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for cid, mean in zip(pdf["class_id"], pdf["mean"]):
-                rng = np.random.default_rng(seed * 1000 + int(cid))
-                start = px.normalize(np.asarray(mean, dtype=np.float64).reshape(3, size, size))
-                start = start + 0.1 * rng.standard_normal(start.shape)
-                for t, img in nn.class_visualization(net, start, int(cid), rounds=rounds, seed=seed * 1000 + int(cid)):
-                    out.append((int(cid), t, size, size, img.ravel(), px.to_bytes(px.denormalize(img, rescale=True))))
-            yield pd.DataFrame(out, columns=["class_id", "round", "height", "width", "values", "pixels"])
-
-    return means.mapInPandas(run, schema).withColumn("class_name", class_name("class_id"))

@@ -58,10 +58,11 @@ LABEL_QUARANTINE = T.StructType([
 
 def _stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None):
     ship_package(spark)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    # Matches files as well as folders of part files.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
