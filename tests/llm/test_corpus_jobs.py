@@ -57,6 +57,17 @@ def test_ids_equal_those_of_whole_texts(docs, vocabulary):
     assert got == {k: library.encode(t, add_special_tokens=False).ids for k, t in texts_of(docs).items()}
 
 
+def test_large_batches_are_sliced_without_loss(spark):
+    rows = [(k, f"réponse {k} à « tout » " * (k % 7)) for k in range(2500)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    library = tokenizer(BYTES)
+    want = {k: library.encode(t, add_special_tokens=False).ids for k, t in rows}
+    assert {r.doc_id: r.ids for r in encoding.encode(df, BYTES).collect()} == want
+    assert {r.doc_id: r.ids for r in encoding.encode_by_chunks(df, BYTES).collect()} == want
+    sizes = {r.id: r.n for r in jaccard_join.sketches(df, "doc_id", "text", 1, 90).collect()}
+    assert sizes == {k: len(set(t.split())) for k, t in rows}
+
+
 def test_chunk_reuse_gives_exact_ids_and_texts_back(docs, nothing):
     library, texts = tokenizer(BYTES), texts_of(docs)
     got = encoding.decode(encoding.encode_by_chunks(docs, BYTES), BYTES).collect()

@@ -64,8 +64,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 
 def string_column(column: pa.Array) -> pa.Array:
-    """The column as strings with 64-bit offsets, null as the empty text."""
-    return pc.fill_null(column.cast(pa.large_string()), "")
+    """The column as strings with 64-bit offsets, null as the empty text.
+
+    Built anew: compute functions misread a cast slice whose first offset is
+    not zero.
+    """
+    return pa.array([text or "" for text in column.to_pylist()], pa.large_string())
 
 
 def text_slices(column: pa.Array, rows: int = 1000) -> Iterator[tuple[int, pa.Array]]:
