@@ -10,8 +10,8 @@ sketches, and compared shingle by shingle at last.  No linked pair is missed.
 
 Documents with equal sets count as one from the start.  Groups of many similar
 documents are not expanded into pairs: each block's members are first compared
-with one of them, and only members that are in different components after that
-are compared with each other.
+with its hub, and only members that are in different components after that, and
+differ from the hub in some of the same shingles, are compared with each other.
 """
 
 from __future__ import annotations
@@ -188,6 +188,42 @@ def links_among(pairs: DataFrame, bits: DataFrame, docs: DataFrame, words: int,
     return both.where(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * threshold).select("a", "b")
 
 
+def pairs_by_difference(spokes: DataFrame, found: DataFrame, docs: DataFrame, words: int, threshold: int) -> DataFrame:
+    """Pairs ``(a, b, band)`` of different components that may link, out of
+    ``(id, n, hub, band)``, where ``found`` has the components so far.
+
+    One of such a pair does not link with the hub.  It can then link only with
+    sets that differ from the hub in some of the same shingles, by the triangle
+    inequality of the Jaccard distance.  Two sets that link share all but ``d``
+    of these differences, where ``d`` is the most they may be apart; so the
+    first ``d + 1`` in a common order are enough to find them by.  Shingles that
+    the hub lacks come first, as few sets share them.  The more two sets differ
+    from the hub, the more of it they must share, and the earlier.
+    """
+    placed = spokes.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = placed.join(found.select(F.col("id").alias("hub"), F.col("component").alias("centre")), "hub", "left").withColumn("centre", F.coalesce("centre", "hub"))
+    mixed_hubs = placed.groupBy("hub", "band").agg(F.count("*").alias("all"), F.count_if(F.col("component") != F.col("centre")).alias("strays")).where("all > 1 and strays > 0")
+    placed = stored(placed.join(mixed_hubs.select("hub", "band"), ["hub", "band"]).drop("centre"), "apart")
+
+    wanted = placed.select("id").union(placed.select("hub")).distinct()
+    sets = stored(hashed_sets(docs.join(wanted, "id", "left_semi"), words), "shingles")
+    both = placed.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("centre")), "hub")
+    apart = F.concat(F.sort_array(F.array_except("shingles", "centre")), F.sort_array(F.array_except("centre", "shingles")))
+    both = both.select("id", "n", "band", "component", "hub", apart.alias("apart")).withColumn("far", F.size("apart"))
+    first = F.slice("apart", F.lit(1), F.expr(f"int(n * {100 - threshold} div {threshold}) + 1"))
+    keys = both.select("id", "n", "band", "component", "far", "hub", F.posexplode(first).alias("at", "shingle"))
+    keys = keys.withColumn("difference", F.xxhash64("hub", "band", "shingle")).drop("hub", "shingle")
+    shared = keys.groupBy("difference").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("difference")
+    keys = stored(keys.join(shared, "difference"), "differences")
+
+    left, right = (keys.select("difference", *[F.col(c).alias(f"{c}_{x}") for c in ("band", "id", "n", "component", "far", "at")]) for x in "ab")
+    fits = (F.col("n_a") * threshold <= F.col("n_b") * 100) & (F.col("n_b") * threshold <= F.col("n_a") * 100)
+    most = F.expr(f"least(n_a, n_b) * {100 - threshold} div {threshold}")
+    early = (2 * F.col("at_a") <= F.col("far_a") - F.col("far_b") + most) & (2 * F.col("at_b") <= F.col("far_b") - F.col("far_a") + most)
+    pairs = left.join(right, "difference").where((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & fits & early)
+    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), F.col("band_a").alias("band")).distinct()
+
+
 def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, threshold: int = 80) -> DataFrame:
     """``(key, n_shingles, component_id)`` for every row.
 
@@ -208,24 +244,20 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     blocks = bits.select("id", "n", "band", "empty", F.posexplode("bits").alias("at", "value")).where("value != 0 or empty")
     blocks = blocks.select("id", "n", "band", F.xxhash64("band", "at", "value").alias("block"))
-    shared = blocks.groupBy("block").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    shared = blocks.groupBy("block").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(blocks.join(shared, "block"), "shared-blocks")
 
-    # Each member against the first and the last one of its block.
-    ends = members.select(F.explode(F.array("low", "high")).alias("other"), "id", "band").where("other != id")
-    pairs = ends.select(F.least("other", "id").alias("a"), F.greatest("other", "id").alias("b"), "band").distinct()
+    # Each member against the hub of its block: the one whose blocks are the
+    # most common ones, as those of an original are among its edited copies.
+    weight = members.groupBy("id", "band").agg(F.sum("members").alias("weight"))
+    hubs = members.join(weight, ["id", "band"]).groupBy("block").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top"))
+    members = stored(members.join(hubs.select("block", (-F.col("top.id")).alias("hub")), "block").where("hub != id"), "spokes")
+    pairs = members.select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b"), "band").distinct()
     links = stored(links_among(pairs, bits, named, words, threshold), "links")
-    found = connected_components(links)
 
-    # Then the members that are still apart, against each other.
-    placed = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed_blocks = placed.groupBy("block").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("block")
-    apart = stored(placed.join(mixed_blocks, "block").select("block", "band", "id", "n", "component", "low", "high"), "apart")
-    left, right = (apart.select("block", *[F.col(c).alias(f"{c}_{x}") for c in ("band", "id", "n", "component", "low", "high")]) for x in "ab")
-    fits = (F.col("n_a") * threshold <= F.col("n_b") * 100) & (F.col("n_b") * threshold <= F.col("n_a") * 100)
-    seen = F.col("id_a").isin(F.col("low_a"), F.col("high_a")) | F.col("id_b").isin(F.col("low_a"), F.col("high_a"))
-    rest = left.join(right, "block").where((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & fits & ~seen)
-    rest = rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), F.col("band_a").alias("band")).distinct()
+    # Then those that are still apart, where they differ from their hub alike.
+    spokes = members.where("members > 2").select("id", "n", "hub", "band").distinct()
+    rest = pairs_by_difference(spokes, connected_components(links), named, words, threshold)
     links = links.union(links_among(rest, bits, named, words, threshold))
 
     # Members of a group of equal sets take the component of its first key.
