@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 
 from verdure.llm.tables import corpus_table
 
-#: Most rows of a block, and of a leaf.
-QUERY_BLOCK, CANDIDATE_BLOCK, LEAF = 2048, 8192, 64
+#: Most rows of a block, and of a leaf: few large products cost less than many small ones.
+QUERY_BLOCK, CANDIDATE_BLOCK, LEAF = 2048, 8192, 512
 
 SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType()),
@@ -77,11 +77,20 @@ class Best:
         self.ids = np.full((queries, k), np.iinfo(np.int64).max)
 
     def add(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        scores = np.hstack([self.scores[rows], scores])
-        ids = np.hstack([self.ids[rows], np.broadcast_to(ids, (len(rows), len(ids)))])
-        order = np.lexsort((ids, -scores))[:, : self.k]
-        self.scores[rows] = np.take_along_axis(scores, order, axis=1)
-        self.ids[rows] = np.take_along_axis(ids, order, axis=1)
+        worst = self.scores[rows, -1]
+        if scores.shape[1] > self.k:
+            worst = np.maximum(worst, np.partition(scores, -self.k, axis=1)[:, -self.k])
+        # Only scores that can enter are sorted, equal ones among them.
+        query, column = np.nonzero((scores >= worst[:, None]) & (scores > -np.inf))
+        if not len(query):
+            return
+        query = np.concatenate([np.repeat(np.arange(len(rows)), self.k), query])
+        ids = np.concatenate([self.ids[rows].ravel(), ids[column]])
+        scores = np.concatenate([self.scores[rows].ravel(), scores[query[len(rows) * self.k :], column]])
+        order = np.lexsort((ids, -scores, query))
+        start = np.searchsorted(query[order], np.arange(len(rows)))
+        kept = order[start[:, None] + np.arange(self.k)]
+        self.scores[rows], self.ids[rows] = scores[kept], ids[kept]
 
 
 def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> Best:
