@@ -199,6 +199,17 @@ def test_top_k_equals_brute_force(spark):
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_dual_tree_walk_equals_brute_force(monkeypatch):
+    monkeypatch.setattr(vector_search, "LEAF", 16)  # many nodes from few rows
+    points = np.random.default_rng(2).integers(-4, 5, size=(600, 4)).astype("float64")  # many ties
+    ids = np.arange(600)
+    best = vector_search.search(points[::50], ids[::50], points, ids, 5)
+    for row, q in enumerate(ids[::50]):
+        scores = points @ points[q]
+        want = sorted((-scores[k], k) for k in ids if k != q)[:5]
+        assert list(zip((-best.scores[row]).tolist(), best.ids[row].tolist(), strict=True)) == want
+
+
 def test_fingerprints_estimate_common_shingles(spark):
     rng = random.Random(3)
     words = [str(rng.randrange(10**6)) for _ in range(3000)]
