@@ -179,18 +179,18 @@ def links_among(pairs: DataFrame, bits: DataFrame, docs: DataFrame, words: int,
     near = pairs.join(side("a"), ["a", "band"]).join(side("b"), ["b", "band"])
     near = near.where(F.greatest("n_a", "n_b") * threshold <= F.least("n_a", "n_b") * 100)
     near = near.where(apart <= FLIPS * F.expr(f"least(n_a, n_b) * {100 - threshold} div {threshold}"))
-    near = stored(near.select("a", "b", "n_a", "n_b").distinct(), "near-pairs")
+    near = stored(near.select("a", "b").distinct(), "near-pairs")
 
     wanted = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
     sets = stored(hashed_sets(docs.join(wanted, "id", "left_semi"), words), "shingles")
     both = near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("_a")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("_b")), "b")
     common = F.size(F.array_intersect("_a", "_b"))
-    return both.where(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * threshold).select("a", "b")
+    return both.where(common * 100 >= (F.size("_a") + F.size("_b") - common) * threshold).select("a", "b")
 
 
 def pairs_by_difference(spokes: DataFrame, found: DataFrame, docs: DataFrame, words: int, threshold: int) -> DataFrame:
     """Pairs ``(a, b, band)`` of different components that may link, out of
-    ``(id, n, hub, band)``, where ``found`` has the components so far.
+    ``(id, hub, band)``, where ``found`` has the components so far.
 
     One of such a pair does not link with the hub.  It can then link only with
     sets that differ from the hub in some of the same shingles, by the triangle
@@ -209,12 +209,12 @@ def pairs_by_difference(spokes: DataFrame, found: DataFrame, docs: DataFrame, wo
     sets = stored(hashed_sets(docs.join(wanted, "id", "left_semi"), words), "shingles")
     both = placed.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("centre")), "hub")
     apart = F.concat(F.sort_array(F.array_except("shingles", "centre")), F.sort_array(F.array_except("centre", "shingles")))
-    both = both.select("id", "n", "band", "component", "hub", apart.alias("apart")).withColumn("far", F.size("apart"))
+    both = both.select("id", F.size("shingles").alias("n"), "band", "component", "hub", apart.alias("apart")).withColumn("far", F.size("apart"))
     first = F.slice("apart", F.lit(1), F.expr(f"int(n * {100 - threshold} div {threshold}) + 1"))
     keys = both.select("id", "n", "band", "component", "far", "hub", F.posexplode(first).alias("at", "shingle"))
-    keys = keys.withColumn("difference", F.xxhash64("hub", "band", "shingle")).drop("hub", "shingle")
+    keys = stored(keys.withColumn("difference", F.xxhash64("hub", "band", "shingle")).drop("hub", "shingle"), "differences")
     shared = keys.groupBy("difference").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("difference")
-    keys = stored(keys.join(shared, "difference"), "differences")
+    keys = stored(keys.join(shared, "difference"), "shared-differences")
 
     left, right = (keys.select("difference", *[F.col(c).alias(f"{c}_{x}") for c in ("band", "id", "n", "component", "far", "at")]) for x in "ab")
     fits = (F.col("n_a") * threshold <= F.col("n_b") * 100) & (F.col("n_b") * threshold <= F.col("n_a") * 100)
@@ -234,16 +234,17 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     columns are not read.
     """
     named = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    rows = stored(sketches(named, "id", "text", words, threshold), "sketches")
+    rows = stored(sketches(named, "id", "text", words, threshold).withColumn("row", F.monotonically_increasing_id()), "sketches")
 
     # Equal sets: their smallest key stands for all.
     same = ["n", "sum", "xor"]
-    groups = rows.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first"))
-    firsts = rows.join(groups.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
-    bits = stored(firsts.select("id", "n", F.inline("bands")).dropDuplicates(["id", "band"]), "firsts")
+    groups = rows.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first"), F.min_by("row", "id").alias("row"))
+    groups = stored(groups, "equal-sets")
+    firsts = rows.join(groups.select("row"), "row", "left_semi")
+    bits = stored(firsts.select("id", "n", F.inline("bands")), "firsts")
 
-    blocks = bits.select("id", "n", "band", "empty", F.posexplode("bits").alias("at", "value")).where("value != 0 or empty")
-    blocks = blocks.select("id", "n", "band", F.xxhash64("band", "at", "value").alias("block"))
+    blocks = bits.select("id", "band", "empty", F.posexplode("bits").alias("at", "value")).where("value != 0 or empty")
+    blocks = blocks.select("id", "band", F.xxhash64("band", "at", "value").alias("block"))
     shared = blocks.groupBy("block").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(blocks.join(shared, "block"), "shared-blocks")
 
@@ -256,13 +257,13 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     links = stored(links_among(pairs, bits, named, words, threshold), "links")
 
     # Then those that are still apart, where they differ from their hub alike.
-    spokes = members.where("members > 2").select("id", "n", "hub", "band").distinct()
+    spokes = members.where("members > 2").select("id", "hub", "band").distinct()
     rest = pairs_by_difference(spokes, connected_components(links), named, words, threshold)
     links = links.union(links_among(rest, bits, named, words, threshold))
 
     # Members of a group of equal sets take the component of its first key.
     found = connected_components(links).withColumnRenamed("id", "first")
-    placed = groups.join(found, "first", "left").withColumn("component", F.coalesce("component", "first")).drop("first")
+    placed = groups.join(found, "first", "left").withColumn("component", F.coalesce("component", "first")).drop("first", "row")
     return rows.select("id", *same).join(placed, same, "left").select(
         F.col("id").alias(key),
         F.col("n").alias("n_shingles"),
