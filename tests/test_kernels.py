@@ -215,3 +215,31 @@ def test_codecs_round_trip_and_odd_files():
     # a text file standing in for a stray upload
     assert codecs.probe(b"revision notes, not an image").status == codecs.NOT_IMAGE
     assert codecs.decode(bmp[:-5]) is None
+
+
+def _png(width, height, depth, color_type, raw, palette=b""):
+    """A PNG file of the given scanlines, each with its filter byte."""
+    def chunk(kind, data):
+        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+
+    parts = [chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, color_type, 0, 0, 0))]
+    if palette:
+        parts.append(chunk(b"PLTE", palette))
+    return codecs.PNG_SIGNATURE + b"".join([*parts, chunk(b"IDAT", zlib.compress(raw)), chunk(b"IEND", b"")])
+
+
+def test_png_samples_below_a_byte():
+    grey = codecs.decode(_png(3, 2, 2, 0, bytes([0, 0b00011000, 0, 0b11000100])))
+    assert grey.rgb[:, :, 0].tolist() == [[0, 85, 170], [255, 0, 85]]
+    palette = bytes([9, 8, 7, 1, 2, 3])
+    two = codecs.decode(_png(3, 1, 1, 3, bytes([0, 0b01000000]), palette))
+    assert two.rgb.tolist() == [[[9, 8, 7], [1, 2, 3], [9, 8, 7]]]
+
+
+def test_probe_rejects_what_cannot_be_decoded():
+    # Both files are deliberately broken for this test.
+    bad_filter = _png(2, 1, 8, 0, bytes([7, 1, 2]))
+    bad_index = _png(2, 1, 8, 3, bytes([0, 0, 5]), bytes([1, 2, 3]))
+    for content in (bad_filter, bad_index):
+        assert codecs.decode(content) is None
+        assert codecs.probe(content).status == codecs.CORRUPT

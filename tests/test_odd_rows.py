@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from verdure.functions import pixels
 from verdure.functions.columns import elements, usable_vector
-from verdure.plans import labels, training
+from verdure.plans import labels, predictions, training
 from verdure.sources import sinks
 from verdure.streaming import jobs
 
@@ -58,3 +58,13 @@ def test_flips_and_a_quarter_turn_move_pixels():
     assert (pixels.flip(x, True, False) == x[:, ::-1]).all()
     assert (pixels.flip(x, False, True) == x[::-1]).all()
     assert (pixels.rotate_nearest(x, 90) == np.rot90(x)).all()
+
+
+def test_a_run_without_usable_test_scores_makes_predictions_null(spark, sf0001, scratch_dir):
+    scores = spark.read.parquet(f"{sf0001}/image_scores.parquet")
+    unusable = scores.where("split = 'test'").limit(3).withColumn("run_id", F.lit(999999).cast(scores.schema["run_id"].dataType))
+    unusable = unusable.withColumn("logits", F.lit(None).cast(scores.schema["logits"].dataType))
+    scores.union(unusable).write.parquet(f"{scratch_dir}/image_scores.parquet")
+    spark.read.parquet(f"{sf0001}/test_manifest.parquet").write.parquet(f"{scratch_dir}/test_manifest.parquet")
+    found = predictions.predict_tta_ensemble(spark, scratch_dir)
+    assert found.count() > 0 and found.where("healthy is not null").count() == 0

@@ -97,6 +97,8 @@ def _decode_bmp(b: bytes, pixels: bool) -> Decoded | Probe:
 # ---------------------------------------------------------------- PNG
 
 _PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+#: Bits of a sample that each colour type allows.
+_PNG_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
 
 
 def _png_chunks(b: bytes):
@@ -169,6 +171,13 @@ def _seq(line: np.ndarray, prior: np.ndarray, bpp: int, ftype: int) -> np.ndarra
     return np.array(cur, dtype=np.int32)
 
 
+def _unpack(rows: np.ndarray, width: int, depth: int) -> np.ndarray:
+    """Samples of 1, 2 or 4 bits, the first in the highest bits; rows are padded to whole bytes."""
+    shifts = np.arange(8 - depth, -1, -depth)
+    samples = (rows.astype(np.uint8)[:, :, None] >> shifts) & (2**depth - 1)
+    return samples.reshape(len(rows), -1)[:, :width]
+
+
 def _decode_png(b: bytes, pixels: bool) -> Decoded | Probe:
     header = None
     palette = None
@@ -190,11 +199,11 @@ def _decode_png(b: bytes, pixels: bool) -> Decoded | Probe:
     width, height, depth, ctype, comp, filt, interlace = header
     if width == 0 or height == 0 or comp != 0 or filt != 0 or interlace != 0:
         raise CorruptImage("unsupported layout")
-    if ctype not in _PNG_CHANNELS or depth not in (8, 16) or (ctype == 3 and (depth != 8 or palette is None)):
+    if ctype not in _PNG_CHANNELS or depth not in _PNG_DEPTHS[ctype] or (ctype == 3 and palette is None):
         raise CorruptImage("unsupported pixel format")
     samples = _PNG_CHANNELS[ctype]
-    bpp = samples * depth // 8
-    row_bytes = width * bpp
+    bpp = max(1, samples * depth // 8)
+    row_bytes = (width * samples * depth + 7) // 8
     inflater = zlib.decompressobj()
     try:
         raw = inflater.decompress(b"".join(idat))
@@ -203,15 +212,24 @@ def _decode_png(b: bytes, pixels: bool) -> Decoded | Probe:
     if not inflater.eof or len(raw) != height * (row_bytes + 1):
         raise CorruptImage("short stream")
     source_channels = {0: 1, 4: 2, 2: 3, 6: 4, 3: 3}[ctype]
-    if not pixels:
+    if max(raw[:: row_bytes + 1]) > 4:
+        raise CorruptImage("bad filter")
+    if not pixels and ctype != 3:  # only palette indexes can still be wrong
         return Probe(OK, "png", height, width, source_channels)
-    px = _unfilter(raw, height, row_bytes, bpp).reshape(height, width, bpp)
+    px = _unfilter(raw, height, row_bytes, bpp)
+    if depth < 8:
+        px = _unpack(px, width, depth)
+        if ctype == 0:
+            px = px * (255 // (2**depth - 1))
+    px = px.reshape(height, width, bpp)
     if depth == 16:  # keep the high byte of each sample
         px = px[:, :, 0::2]
     if ctype == 3:
         idx = px[:, :, 0]
         if idx.max(initial=0) >= len(palette):
             raise CorruptImage("bad palette index")
+        if not pixels:
+            return Probe(OK, "png", height, width, source_channels)
         rgb = palette[idx]
     elif samples in (1, 2):
         rgb = np.repeat(px[:, :, :1], 3, axis=2)

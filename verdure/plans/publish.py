@@ -63,8 +63,7 @@ def publish_lr_traces(spark: SparkSession, root: str, path: str) -> None:
 
 def publish_submission(spark: SparkSession, root: str, path: str) -> None:
     """The submission CSV: class probabilities first, image_id last."""
-    out = predictions.predict_tta_ensemble(spark, root)
-    out.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+    predictions.write_submission(predictions.predict_tta_ensemble(spark, root), path)
 
 
 def submission_columns() -> list[str]:
