@@ -239,6 +239,14 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     assert "template" in got[0] and len(got) == len(rows)
 
 
+def test_short_and_unspaced_lines_recur_too(spark):
+    # Made-up lines: one word, two words, Chinese and Thai without spaces; blank lines stay.
+    shared = ["Les.", "And ornd.", "这是为测试编写的一行文字", "บรรทัดนี้แต่งขึ้น"]
+    rows = [(1, "\n".join(shared)), (2, "\n".join([*shared, "", "\r", "\u3000", "own"])), (3, "Les.\r\n\r\n\u3000\nlast")]
+    got = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.lines_dropped) for r in got.collect()} == {1: (rows[0][1], 0), 2: ("\n\r\n\u3000\nown", 4), 3: ("\r\n\u3000\nlast", 1)}
+
+
 def test_language_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language.fit_text_model(docs.where("doc_id % 2 = 0"))

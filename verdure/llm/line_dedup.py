@@ -1,9 +1,11 @@
 """Removing lines that recur across documents, found with a log-template tree.
 
 A line is parsed to a fixed depth: by its number of words, then by its leading
-words, then by what follows them.  Numbers are variable fields everywhere.  In
-lines of eight words or more, one third of the words after the leading ones may
-vary too, so each such line has three templates, one for each third left open.
+words, then by what follows them.  Numbers are variable fields in lines of three
+words or more.  In lines of eight words or more, one third of the words after the
+leading ones may vary too, so each such line has three templates, one for each
+third left open.  Shorter lines, and those in scripts without spaces, recur when
+all their text does.
 
 A template that two documents or more share is dropped everywhere but in the
 first of them by key, so that each passage stays in the corpus once.
@@ -14,24 +16,29 @@ before the shuffle; texts are shuffled once, to take out the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdure.llm.tables import corpus_table
 
 LEADING_WORDS = 2
-#: Lines with fewer words are left alone: headings, list marks, closing signs.
+#: Between words; no-break and ideographic spaces count too.
+SPACE = r"[\s\u00a0\u3000]+"
+#: Lines with fewer words do not vary.
 LEAST_WORDS = 3
 #: Lines with fewer words vary in their numbers only.
 LEAST_OPEN = 8
 
 
 def line_templates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, _text, line, template)``: the template hashes of every line of
-    three words or more.  ``_text`` is a hash of the text, ``line`` counts from 0."""
+    """``(key, _text, line, template)``: the template hashes of every line that
+    is not blank.  ``_text`` is a hash of the text, ``line`` counts from 0."""
     lines = docs.select(key, F.xxhash64(text).alias("_text"), F.posexplode(F.split(text, "\n")).alias("line", "_value"))
-    words = F.split(F.trim(F.regexp_replace("_value", r"\d+", "0")), r"\s+")
-    lines = lines.select(key, "_text", "line", words.alias("_words")).where(F.size("_words") >= LEAST_WORDS)
+
+    def words(line: str | Column) -> Column:
+        return F.array_remove(F.split(line, SPACE), "")
+
+    lines = lines.withColumn("_words", words(F.regexp_replace("_value", r"\d+", "0"))).where(F.size("_words") > 0)
     third = F.ceil((F.size("_words") - LEADING_WORDS) / 3).cast("int")
 
     def part(k: int):
@@ -40,7 +47,8 @@ def line_templates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     lines = lines.withColumn("_parts", F.array(part(0), part(1), part(2)))
     top = [F.size("_words"), F.slice("_words", 1, LEADING_WORDS)]
     open_third = [F.xxhash64(*top, F.lit(k), *[F.get("_parts", F.lit(j)) for j in range(3) if j != k]) for k in range(3)]
-    templates = F.when(F.size("_words") >= LEAST_OPEN, F.array(*open_third)).otherwise(F.array(F.xxhash64(*top, "_parts")))
+    whole = F.when(F.size("_words") >= LEAST_WORDS, F.xxhash64(*top, "_parts")).otherwise(F.xxhash64(words("_value")))
+    templates = F.when(F.size("_words") >= LEAST_OPEN, F.array(*open_third)).otherwise(F.array(whole))
     return lines.select(key, "_text", "line", F.explode(templates).alias("template"))
 
 
