@@ -247,6 +247,19 @@ def test_short_and_unspaced_lines_recur_too(spark):
     assert {r.doc_id: (r.text, r.lines_dropped) for r in got.collect()} == {1: (rows[0][1], 0), 2: ("\n\r\n\u3000\nown", 4), 3: ("\r\n\u3000\nlast", 1)}
 
 
+def test_rows_of_figures_recur_only_as_they_are(spark):
+    # Made-up rows of figures, then made-up notices that differ in their numbers.
+    figures = ["12 34 56", "7", "| 1 | 2.5 | 3 | 4 | 5 |", "kg 1 kg 2 kg 3", "10 20 30 40 50 60 70 written beside the figures", "2021年3月4日"]
+    notices = ["Page 7 of 12", "Posted on 4 March 2021 by the made up editor at 12:30", "为测试编写的声明2021保留所有权利"]
+
+    def other(lines):
+        return [re.sub(r"\d+", lambda m: str(int(m[0]) + 1), line) for line in lines]
+
+    rows = [(1, "\n".join(figures + notices)), (2, "\n".join(other(figures) + other(notices))), (3, "\n".join(figures))]
+    got = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {1: rows[0][1], 2: "\n".join(other(figures)), 3: ""}
+
+
 def test_language_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language.fit_text_model(docs.where("doc_id % 2 = 0"))

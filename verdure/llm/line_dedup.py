@@ -1,11 +1,15 @@
 """Removing lines that recur across documents, found with a log-template tree.
 
 A line is parsed to a fixed depth: by its number of words, then by its leading
-words, then by what follows them.  Numbers are variable fields in lines of three
-words or more.  In lines of eight words or more, one third of the words after the
-leading ones may vary too, so each such line has three templates, one for each
-third left open.  Shorter lines, and those in scripts without spaces, recur when
-all their text does.
+words, then by what follows them.  Numbers are variable fields.  In lines of eight
+words or more, one third of the words after the leading ones may vary too, so each
+such line has three templates, one for each third left open.
+
+What varies must be outweighed by what does not: a template keeps two different
+constant words at least, and these make up half of the line.  Where an open third
+leaves too few, only numbers vary; where the whole line has too few, as a row of
+figures has, it recurs only when all its text does.  In scripts without spaces,
+two letters count as a word here.
 
 A template that two documents or more share is dropped everywhere but in the
 first of them by key, so that each passage stays in the corpus once.
@@ -24,8 +28,12 @@ from verdure.llm.tables import corpus_table
 LEADING_WORDS = 2
 #: Between words; no-break and ideographic spaces count too.
 SPACE = r"[\s\u00a0\u3000]+"
-#: Lines with fewer words do not vary.
-LEAST_WORDS = 3
+#: A word with a letter and no digit, and one with either.
+CONSTANT = r"^[^\d\p{L}]*+\p{L}\D*+$"
+FIELD = r"[\d\p{L}]"
+#: Two letters of Thai, Lao, Burmese, Khmer, Japanese or Chinese.
+UNSPACED = r"[\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u3041-\u30ff\u3400-\u9fff]{2}"
+LEAST_CONSTANT = 2
 #: Lines with fewer words vary in their numbers only.
 LEAST_OPEN = 8
 
@@ -34,21 +42,37 @@ def line_templates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """``(key, _text, line, template)``: the template hashes of every line that
     is not blank.  ``_text`` is a hash of the text, ``line`` counts from 0."""
     lines = docs.select(key, F.xxhash64(text).alias("_text"), F.posexplode(F.split(text, "\n")).alias("line", "_value"))
+    lines = lines.where(F.col("_value").rlike(r"[^\s\u00a0\u3000]"))
 
     def words(line: str | Column) -> Column:
         return F.array_remove(F.split(line, SPACE), "")
 
-    lines = lines.withColumn("_words", words(F.regexp_replace("_value", r"\d+", "0"))).where(F.size("_words") > 0)
-    third = F.ceil((F.size("_words") - LEADING_WORDS) / 3).cast("int")
+    def found(pattern: str, *parts: str | Column) -> Column:
+        spaced = F.regexp_replace(F.array_join(F.concat(*parts), " "), UNSPACED, " $0 ")
+        return F.filter(F.split(spaced, " +"), lambda word: word.rlike(pattern))
 
-    def part(k: int):
-        return F.xxhash64(F.slice("_words", F.lit(1 + LEADING_WORDS) + k * third, third))
+    def outweighs(*parts: str | Column) -> Column:
+        constant = found(CONSTANT, *parts)
+        return (F.size(F.array_distinct(constant)) >= LEAST_CONSTANT) & (2 * F.size(constant) >= F.size(found(FIELD, "_words")))
 
-    lines = lines.withColumn("_parts", F.array(part(0), part(1), part(2)))
-    top = [F.size("_words"), F.slice("_words", 1, LEADING_WORDS)]
-    open_third = [F.xxhash64(*top, F.lit(k), *[F.get("_parts", F.lit(j)) for j in range(3) if j != k]) for k in range(3)]
-    whole = F.when(F.size("_words") >= LEAST_WORDS, F.xxhash64(*top, "_parts")).otherwise(F.xxhash64(words("_value")))
-    templates = F.when(F.size("_words") >= LEAST_OPEN, F.array(*open_third)).otherwise(F.array(whole))
+    lines = lines.withColumn("_words", words(F.regexp_replace("_value", r"\d+", "0")))
+    third = F.ceil((F.size("_words") - LEADING_WORDS) / 3).cast("int")
+    leading = F.slice("_words", 1, LEADING_WORDS)
+    parts = [F.slice("_words", F.lit(1 + LEADING_WORDS) + k * third, third) for k in range(3)]
+    lines = lines.withColumn("_parts", F.array(*[F.xxhash64(part) for part in parts]))
+    top = [F.size("_words"), leading]
+    whole = F.xxhash64(*top, "_parts")
+    others = [[j for j in range(3) if j != k] for k in range(3)]
+    open_third = [F.xxhash64(*top, F.lit(k), *[F.get("_parts", F.lit(j)) for j in others[k]]) for k in range(3)]
+    # Only lines with numbers are weighed.  Not joined by "or", of which Spark may compute both sides.
+    weighed = F.when(outweighs("_words"), whole).otherwise(F.xxhash64(words("_value")))
+    weighed_third = [F.when(outweighs(leading, *[parts[j] for j in others[k]]), open_third[k]).otherwise(weighed) for k in range(3)]
+    long = F.size("_words") >= LEAST_OPEN
+    templates = (
+        F.when(F.col("_value").rlike("[0-9]"), F.when(long, F.array_distinct(F.array(*weighed_third))).otherwise(F.array(weighed)))
+        .when(long, F.array(*open_third))
+        .otherwise(F.array(whole))
+    )
     return lines.select(key, "_text", "line", F.explode(templates).alias("template"))
 
 
