@@ -270,6 +270,15 @@ def test_language_on_held_out_documents(spark, sf001):
     assert [r.language for r in language.identify(odd, model, declared="d", host="h").orderBy("doc_id").collect()] == ["und"] * 3
 
 
+def test_rare_languages_are_known_and_kept(spark):
+    # Two made-up languages, one of them in a single document of 40,001.
+    common = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("bana lomi tera suno kavi").alias("text"), F.lit("aa").alias("lang"), F.lit("s").alias("source"))
+    rare = spark.createDataFrame([(40_000, "qixu vyzzo wughy jyx " * 9, "zz", "s")], common.schema)
+    docs = common.union(rare)
+    assert language.fit_text_model(docs)[0] == ["aa", "zz", "und"]
+    assert language.keep_known_languages(docs).where("lang = 'zz'").count() == 1
+
+
 def test_hosts_and_markup_settle_short_texts(spark, sf001):
     model = language.fit_text_model(spark.read.parquet(f"{sf001}/documents.parquet"))
     german = [(k, "der und die ein von zu einer verschenkeit ist das", "de-AT", "www.blatt.de") for k in range(50)]

@@ -8,7 +8,8 @@ Four kinds of evidence meet per document:
 * a prior of the host, smoothed towards that of its parent domain and on
   towards the whole corpus, so that a host with few pages says little.
 
-The text model is fitted on a bounded sample of labelled rows.  Everything else
+The text model is fitted on a bounded sample of labelled rows, dealt evenly to all
+labels, so that rare languages are known too.  Everything else
 is counted over the whole corpus by grouped aggregation, from the languages that
 the texts alone suggest.  An even distribution over all sequences competes as
 ``und``: texts of another script, or without letters, are better explained by it.
@@ -54,15 +55,25 @@ def sequence_classes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_text_model(labelled: DataFrame, text: str = "text", label: str = "lang", sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> tuple[list[str], np.ndarray]:
-    """``(languages, log likelihoods)`` from at most ``sample_rows`` rows drawn
-    from all that have a text and a label; the last language is ``und``."""
-    usable = labelled.where(F.col(label).isNotNull() & (F.length(text) > 0)).select(F.col(label).alias("label"), F.col(text).alias("text"))
-    share = min(1.0, sample_rows / max(1, usable.count()))
-    rows = usable.sample(share, seed).limit(sample_rows).toArrow()
-    names = sorted(set(rows["label"].to_pylist()) - {UNKNOWN})
+    """``(languages, log likelihoods)`` from at most ``sample_rows`` rows with a
+    text and a label; the last language is ``und``.
+
+    Each label gets an even part of the rows, and what smaller ones leave over;
+    it gets one row at least, even where there are more labels than rows.
+    """
+    usable = labelled.where((F.col(label) != UNKNOWN) & (F.length(text) > 0)).select(F.col(label).alias("label"), F.col(text).alias("text"))
+    sizes = sorted((r["count"], r["label"]) for r in usable.groupBy("label").count().collect())
+    parts, left = {}, sample_rows
+    for k, (size, name) in enumerate(sizes):
+        parts[name] = min(size, max(1, left // (len(sizes) - k)))
+        left -= parts[name]
+    # Some more are drawn than needed, so that chance leaves no label without rows.
+    shares = {name: min(1.0, (parts[name] + 4 * parts[name] ** 0.5 + 10) / size) for size, name in sizes}
+    rows = usable.sampleBy("label", shares, seed).toArrow()
+    names = sorted(parts)
     counts = np.full((len(names) + 1, CLASSES), 0.01)
     for k, name in enumerate(names):
-        texts = string_column(rows.filter(pc.equal(rows["label"], name))["text"].combine_chunks())
+        texts = string_column(rows.filter(pc.equal(rows["label"], name))["text"][: parts[name]].combine_chunks())
         counts[k] += np.bincount(sequence_classes(texts)[1], minlength=CLASSES)
     counts[-1] = 1
     return [*names, UNKNOWN], np.log(counts / counts.sum(axis=1, keepdims=True))
