@@ -37,3 +37,21 @@ def test_score_scan_is_pruned_and_filtered(spark, sf001):
 def test_score_resolution_shuffles_once(spark, sf001):
     plan = _plan(scores.current_scores(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_stored_files_are_fetched_whatever_their_name(spark, sf0001, scratch_dir):
+    from pathlib import Path
+
+    from verdure.plans import images
+
+    current = images.image_catalog(spark, sf0001).select("path", "image_id")
+    files = spark.read.parquet(f"{sf0001}/image_files.parquet").drop("image_id").join(current, "path")
+    row = files.where("lower(path) LIKE '%.png'").first()
+    path = Path(scratch_dir, "reupload", f"{row.image_id}.PNG")
+    path.parent.mkdir()
+    path.write_bytes(row.content)
+    spark.createDataFrame([(f"file:{path}",)], "path string").write.parquet(f"{scratch_dir}/image_files.parquet")
+    for name in ("leaf_labels", "test_manifest"):
+        spark.createDataFrame([(row.image_id,), ("none",)], "image_id string").write.parquet(f"{scratch_dir}/{name}.parquet")
+    got = images.fetch_images(spark, scratch_dir).collect()
+    assert sorted((r.image_id, r.error is None, r.pixels is None) for r in got) == sorted([(row.image_id, True, False), ("none", False, True)] * 2)

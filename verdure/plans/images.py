@@ -119,8 +119,11 @@ FROM ids WHERE image_id <> ''
 
 
 def fetch_images(spark: SparkSession, root: str, dir: str = "file:/mnt/leafdata/images", ext: str = ".bmp") -> DataFrame:
-    """Fetch and decode the expected file of every manifest id by URL."""
+    """Fetch and decode every stored file of every manifest id by URL; for ids
+    without one, the expected file is tried."""
     from verdure.sources.fetch import fetch_images as fetch
 
-    urls = image_paths(spark, root, dir, ext).select("manifest", "image_id", F.col("path").alias("url"))
+    expected = image_paths(spark, root, dir, ext).select("manifest", "image_id", "path")
+    stored = _files(spark, root).select(image_source.image_id_of_path("path").alias("image_id"), F.col("path").alias("_stored")).distinct()
+    urls = expected.join(stored, "image_id", "left").select("manifest", "image_id", F.coalesce("_stored", "path").alias("url"))
     return fetch(urls, "url")

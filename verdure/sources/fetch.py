@@ -8,14 +8,18 @@ either step gives null pixels and the error text, never a failed task.
 from __future__ import annotations
 
 import urllib.request
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from verdure.functions import codecs
 
+#: Images held at once; their size is not known before they are fetched.
+BATCH_ROWS = 8
+
 FETCHED = T.StructType([
     T.StructField("format", T.StringType()),
     T.StructField("height", T.IntegerType()),
@@ -41,11 +45,15 @@ def _fetch_one(url: str | None, timeout: float):
 
 def fetch_images(df: DataFrame, url_col: str = "url", timeout: float = 10.0) -> DataFrame:
     """Add fetched and decoded image columns and an ``error`` column."""
-
-    @F.pandas_udf(FETCHED)
-    def fetch(urls: pd.Series) -> pd.DataFrame:
-        rows = [_fetch_one(u, timeout) for u in urls]
-        return pd.DataFrame(rows, columns=[f.name for f in FETCHED.fields]).astype(object)
-
-    out = df.withColumn("_f", fetch(F.col(url_col)))
-    return out.select("*", *[F.col(f"_f.{f.name}").alias(f.name) for f in FETCHED.fields]).drop("_f")
+    types = [f.type for f in to_arrow_schema(FETCHED)]
+    schema = T.StructType([*df.schema.fields, *FETCHED.fields])
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH_ROWS):
+                part = batch.slice(start, BATCH_ROWS)
+                rows = [_fetch_one(u, timeout) for u in part.column(url_col).to_pylist()]
+                columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=schema.names)
+
+    return df.mapInArrow(fetch, schema)
