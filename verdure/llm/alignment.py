@@ -121,8 +121,9 @@ def tokens_in(texts: pa.Array, path: str) -> tuple[Side, np.ndarray]:
     length = spelt_at[ids + 1] - spelt_at[ids]
     ends = np.cumsum(length)
     data = take_ragged(spelt, spelt_at[ids], length)
-    want_at = offsets_of(pc.binary_length(texts).to_numpy())
-    want = np.frombuffer(b"".join(t.encode() for t in texts.to_pylist()), dtype=np.uint8)
+    want_at = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    want = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[want_at[0] : want_at[-1]]
+    want_at = want_at - want_at[0]
     got_at = offsets_of(length)[at]
     doc = np.repeat(np.arange(len(texts)), np.diff(at))
     if len(data) == len(want) and np.array_equal(got_at, want_at) and np.array_equal(data, want):
