@@ -36,10 +36,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdure.llm.tables import corpus_table, stored
-from verdure.llm.tokens import PieceEncoder, offsets_of, take_ragged, text_slices, vocabulary_path
+from verdure.llm.tokens import PieceEncoder, offsets_of, slices, take_ragged, text_slices, vocabulary_path
 
 #: Groups with more pairs than this count their distinct ids first.
 PLAIN_PAIRS = 64
+#: Bytes of text that are aligned at a time; work space is about a hundredfold.
+ALIGNED_BYTES = 1 << 20
 
 
 def ragged(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -245,6 +247,13 @@ def spaced(texts: pa.Array) -> pa.Array:
     return pa.array([" " + t if t else "" for t in texts.to_pylist()], pa.large_string())
 
 
+def small_slices(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """``(first row, texts)`` of a batch's text column."""
+    for at, texts in text_slices(column):
+        for a, b in slices(texts, ALIGNED_BYTES):
+            yield at + a, texts.slice(a, b - a)
+
+
 def token_groups(docs: DataFrame, path_a: str, path_b: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, a_ids, b_ids, a_group, b_group)`` for every row: the ids of both
     tokenizers over a space and the text, and each token's group, from 0.
@@ -259,7 +268,7 @@ def token_groups(docs: DataFrame, path_a: str, path_b: str, key: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in text_slices(batch.column(1)):
+            for at, texts in small_slices(batch.column(1)):
                 sides = align(spaced(texts), path_a, path_b)
                 counts = [np.bincount(s.doc, minlength=len(texts)) for s in sides]
                 first = np.full(len(texts), 0)
@@ -298,7 +307,7 @@ def link_statistics(docs: DataFrame, path_a: str, path_b: str, key: str = "doc_i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for at, texts in text_slices(batch.column(1)):
+            for at, texts in small_slices(batch.column(1)):
                 n = len(texts)
                 a, b = align(spaced(texts), path_a, path_b)
                 pairs, of_doc, place, each = linked_ids(a, b)
