@@ -20,11 +20,13 @@ know their pairs by the place in the list.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -36,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdure.llm.tables import corpus_table, stored
-from verdure.llm.tokens import PieceEncoder, offsets_of, slices, take_ragged, text_slices, vocabulary_path
+from verdure.llm.tokens import PieceEncoder, byte_alphabet, offsets_of, slices, take_ragged, text_slices, vocabulary_path
 
 #: Groups with more pairs than this count their distinct ids first.
 PLAIN_PAIRS = 64
@@ -49,28 +51,46 @@ def ragged(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return offsets_of(np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))), np.frombuffer(b"".join(parts), dtype=np.uint8)
 
 
-class ByteLevelTokens(PieceEncoder):
-    """A byte-level ``tokenizers`` file; special tokens in a text are plain text."""
+class ByteLevelTokens:
+    """A byte-level ``tokenizers`` file; special tokens in a text are plain text.
+
+    ``tiktoken`` gives the same ids several times as fast where ids follow the order
+    of the merges.  Its splitting overflows on very long runs of white space, so
+    very long texts stay with ``tokenizers``.
+    """
+
+    SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    LONG = 100_000
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        super().__init__(path)
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
         self.library.encode_special_tokens = True
-        self.added = []
-        letters = {c: b for b, c in self.alphabet.items()}
+        letters = {c: b for b, c in byte_alphabet().items()}
+        model = json.loads(self.library.to_str())["model"]
         tokens = [self.library.id_to_token(i) or "" for i in range(self.library.get_vocab_size())]
-        self.spelt = ragged([bytes(letters[c] for c in t) if all(c in letters for c in t) else t.encode() for t in tokens])
+        spelt = [bytes(letters[c] for c in t) if all(c in letters for c in t) else t.encode() for t in tokens]
+        self.spelt = ragged(spelt)
+        merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+        ranks = {spelt[i]: i for i in model["vocab"].values() if i < len(letters) + len(merged)}
+        self.fast = tiktoken.Encoding("", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={}) if merged == list(range(len(letters), len(ranks))) else None
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``(token offsets per text, ids)`` of a slice of texts."""
+        found = [self.fast.encode_ordinary(t) if self.fast and len(t) < self.LONG else self.library.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
+        at = offsets_of(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
+        return at, np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=at[-1])
 
 
 class SentencePieceTokens(PieceEncoder):
     """A ``sentencepiece`` file that sets a space before each text.
 
     No piece of the usual vocabularies goes on after a word into the next space,
-    so texts may be cut there.
+    so texts are cut there, and a worker encodes each distinct part once.
     """
 
     def __init__(self, path: str):
@@ -79,8 +99,8 @@ class SentencePieceTokens(PieceEncoder):
         self.library = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
         self.spelt = ragged([bytes([int(p[3:5], 16)]) if self.library.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in enumerate(pieces)])
-        self.known: dict[str, bytes] = {" ": array("I", [self.library.piece_to_id("\u2581")]).tobytes()}
         self.crosses = any(re.search("[^\u2581]\u2581", p) for p in pieces)
+        self.known: dict[str, bytes] = {}
 
     def needs_whole(self, texts: pa.Array) -> np.ndarray:
         return np.full(len(texts), True) if self.crosses else pc.match_substring(texts, "\x00").to_numpy(zero_copy_only=False)
@@ -93,7 +113,8 @@ class SentencePieceTokens(PieceEncoder):
 
     def _learn(self, pieces: list[str]) -> None:
         found = self.library.encode([p[1:] for p in pieces], num_threads=1)
-        self.known.update((p, array("I", ids).tobytes()) for p, ids in zip(pieces, found, strict=True) if p != " ")
+        self.known.update(zip(pieces, [array("I", ids).tobytes() for ids in found], strict=True))
+        # Without a text, the library does not set the space.
         self.known[" "] = array("I", [self.library.piece_to_id("\u2581")]).tobytes()
 
 
@@ -119,6 +140,7 @@ def tokens_in(texts: pa.Array, path: str) -> tuple[Side, np.ndarray]:
     """The slice's tokens, and which texts they spell exactly."""
     encoder = tokens_of(path)
     at, ids = encoder.encode(texts)
+    ids = ids.astype(np.int64)
     spelt_at, spelt = encoder.spelt
     length = spelt_at[ids + 1] - spelt_at[ids]
     ends = np.cumsum(length)
@@ -134,7 +156,7 @@ def tokens_in(texts: pa.Array, path: str) -> tuple[Side, np.ndarray]:
         exact = np.array([np.array_equal(data[a:b], want[c:d]) for a, b, c, d in zip(got_at, got_at[1:], want_at, want_at[1:], strict=False)], dtype=bool)
     shift = (want_at[:-1] - got_at[:-1])[doc]
     keep = exact[doc]
-    return Side(ids[keep].astype(np.int64), (ends - length + shift)[keep], (ends + shift)[keep], doc[keep]), exact
+    return Side(ids[keep], (ends - length + shift)[keep], (ends + shift)[keep], doc[keep]), exact
 
 
 def covering(starts: Side, cover: Side) -> np.ndarray:
