@@ -72,8 +72,9 @@ def resize(img: np.ndarray, height: int, width: int, method: str = "bicubic") ->
     wy = resample_weights(h, height, kernel)
     wx = resample_weights(w, width, kernel)
     x = img.astype(np.float64).transpose(2, 0, 1)  # (c, h, w)
-    along_w = x @ wx.T  # (c, h, width), matrix products per channel
-    out = wy @ along_w  # (c, height, width)
+    # Not as matrix products: their threads would compete with Spark's tasks.
+    along_w = np.einsum("chw,xw->chx", x, wx)
+    out = np.einsum("yh,chx->cyx", wy, along_w)
     return round_clip(out.transpose(1, 2, 0))
 
 
@@ -222,6 +223,18 @@ def rescale_unit(t: np.ndarray) -> np.ndarray:
     return (t - lo) / (hi - lo)
 
 
+def chroma_histogram(t: np.ndarray, bins: int = 12, scale: float = 20.0) -> np.ndarray:
+    """Features of a normalised tensor for a linear classifier: how its pixels
+    spread over the shares of red and green in their colour, whatever their
+    brightness.  Nearly black pixels have no colour and are left out."""
+    v = np.clip(t * STD[:, None, None] + MEAN[:, None, None], 0, 1)
+    total = v.sum(axis=0)
+    bright = total > 0.05
+    share = [np.minimum((v[c][bright] / total[bright] * bins).astype(int), bins - 1) for c in (0, 1)]
+    counts = np.bincount(share[0] * bins + share[1], minlength=bins * bins)
+    return scale * np.sqrt(counts / max(1, counts.sum()))
+
+
 def clamp_channels(t: np.ndarray) -> np.ndarray:
     lo = (-MEAN / STD)[:, None, None]
     hi = ((1.0 - MEAN) / STD)[:, None, None]

@@ -9,7 +9,7 @@ rows are ``(image_id, channels, height, width, values)`` in C, H, W order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,26 +32,23 @@ TENSOR_OUT = T.StructType([
     T.StructField("values", T.ArrayType(T.DoubleType())),
 ])
 
-# Rows per Arrow batch for image jobs: a 224 x 224 tensor is ~1.2 MB.
+# Rows that a task turns into results at a time: a 224 x 224 tensor is ~1.2 MB.
 IMAGE_BATCH_ROWS = 64
 
 
-def limit_image_batches(df: DataFrame) -> None:
-    """Keep Arrow batches of whole images small enough for executor memory."""
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(IMAGE_BATCH_ROWS))
-
-
 def rowwise(fn: Callable, return_type: T.StructType):
     """A pandas UDF applying ``fn(*fields)`` to each row of a struct column.
 
     ``fn`` returns a tuple matching ``return_type`` (all None for no result).
+    Results leave in small slices, whatever the size of the incoming batches.
     """
     names = [f.name for f in return_type.fields]
 
-    def run(batch: pd.DataFrame) -> pd.DataFrame:
-        out = [fn(*row) for row in batch.itertuples(index=False, name=None)]
-        cols = list(zip(*out)) if out else [() for _ in names]
-        return pd.DataFrame({n: pd.Series(list(c), dtype=object) for n, c in zip(names, cols)})
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), IMAGE_BATCH_ROWS):
+                out = [fn(*row) for row in batch.iloc[start : start + IMAGE_BATCH_ROWS].itertuples(index=False, name=None)]
+                yield pd.DataFrame({n: pd.Series(list(c), dtype=object) for n, c in zip(names, zip(*out))})
 
     # pure, but kept out of pushed-down filters so each image is processed once
     return F.pandas_udf(run, return_type).asNondeterministic()
@@ -60,12 +57,18 @@ def rowwise(fn: Callable, return_type: T.StructType):
 def apply_rowwise(df: DataFrame, fn: Callable, out_type: T.StructType, in_cols, keep=("image_id",)) -> DataFrame:
     """Apply ``fn(*in_cols)`` per row in Arrow batches; keep ``keep`` columns
     and add the fields of ``out_type``."""
-    limit_image_batches(df)
     udf = rowwise(fn, out_type)
     res = df.select(*keep, udf(F.struct(*in_cols)).alias("_r"))
     return res.select(*keep, *[F.col(f"_r.{f.name}").alias(f.name) for f in out_type.fields])
 
 
+def spread(images: DataFrame) -> DataFrame:
+    """``images`` over all task slots, for work that takes far longer than moving
+    them; a table of many partitions stays as it is."""
+    slots = 2 * images.sparkSession.sparkContext.defaultParallelism
+    return images if images.rdd.getNumPartitions() >= slots else images.repartition(slots)
+
+
 def _image_kernel(kernel: Callable[[np.ndarray], np.ndarray]):
     def fn(h, w, data, *params):
         if data is None:
@@ -396,19 +399,22 @@ def view_draws(df: DataFrame, seed: int = 23, epochs: int = 3) -> DataFrame:
     )
 
 
+def training_view(img: np.ndarray, size: int, angle: float, hflip: bool, vflip: bool, brightness: float, contrast: float, brightness_first: bool) -> np.ndarray:
+    """One training view as a normalised tensor; an image that has the right size
+    already isn't resized."""
+    if img.shape[:2] != (size, size):
+        img = px.resize(img, size, size, "bicubic")
+    img = px.flip(px.rotate_nearest(img, angle), hflip, vflip)
+    return px.normalize(px.to_tensor(px.color_jitter(img, brightness, contrast, brightness_first)))
+
+
 def prepare_views(df: DataFrame, seed: int = 23, epochs: int = 3, size: int = 224) -> DataFrame:
     """Training views: resize, rotate, flips, colour jitter and normalise,
     fused into one kernel call per (image, epoch)."""
     drawn = view_draws(df, seed, epochs)
 
-    def fn(h, w, data, angle, hf, vf, b, c, first):
-        if data is None:
-            return (None, None, None, None)
-        img = px.resize(px.to_image(h, w, data), size, size, "bicubic")
-        img = px.rotate_nearest(img, angle)
-        img = px.flip(img, hf, vf)
-        img = px.color_jitter(img, b, c, first)
-        return _tensor_result(px.normalize(px.to_tensor(img)))
+    def fn(h, w, data, *draws):
+        return _tensor_result(None if data is None else training_view(px.to_image(h, w, data), size, *draws))
 
     keep = ("image_id", "epoch", "label", "angle", "hflip", "vflip", "brightness", "contrast")
     out = apply_rowwise(

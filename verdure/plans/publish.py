@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from verdure.classes import CLASS_NAMES
 from verdure.plans import evaluation, images, labels, predictions, training_logs
 from verdure.sources import sinks
+from verdure.sources.manifests import read_csv
 
 F1_HISTORY_READ_SCHEMA = (
     "Epoch int, Accuracy double, `F1 Weighted` double, `F1 Macro` double, `F1 Micro` double, Loss double"
@@ -72,4 +73,4 @@ def submission_columns() -> list[str]:
 
 def read_submission(spark: SparkSession, path: str) -> DataFrame:
     schema = ", ".join(f"{c} double" for c in CLASS_NAMES) + ", image_id string"
-    return spark.read.option("header", True).schema(schema).csv(path).select(*[F.col(c) for c in submission_columns()])
+    return read_csv(spark, path, schema).select(*[F.col(c) for c in submission_columns()])

@@ -217,8 +217,23 @@ LABELLED_CSV_SCHEMA = "image_id string, healthy int, multiple_diseases int, rust
 TEST_CSV_SCHEMA = "image_id string"
 
 
+# Ids are any text: quotes are doubled inside quoted values, line breaks and outer
+# white space stay.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a CSV folder with a header that gives every text back unchanged."""
+    rows.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark, path: str, schema: str) -> DataFrame:
+    """Read what :func:`write_csv` wrote, or any CSV with doubled quotes.  Values
+    may hold line breaks, so one task reads a whole file."""
+    return spark.read.schema(schema).options(multiLine=True, **CSV_OPTIONS).csv(path)
+
+
 def read_manifest_csv(spark, path: str, labelled: bool = True) -> DataFrame:
     """Read a labelled (id and four indicators) or unlabelled (id only)
     manifest CSV with a header, with an explicit schema."""
-    schema = LABELLED_CSV_SCHEMA if labelled else TEST_CSV_SCHEMA
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return read_csv(spark, path, LABELLED_CSV_SCHEMA if labelled else TEST_CSV_SCHEMA)
