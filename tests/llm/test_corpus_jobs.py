@@ -230,13 +230,29 @@ def test_each_document_meets_the_next_one(spark):
 
 def test_recurring_lines_stay_in_the_first_document_only(spark):
     notice = "Page 7 of this made up notice repeats in many of the invented documents here"
-    rows = [(1, f"own first line here\n{notice}\n\nx"), (2, f"{notice.replace('7', '12')}\nown second line here"), (3, notice), (4, notice.replace("invented", "other") + "\nkept line of four"), (5, None), (6, ""), (2, "own second line here"), (None, "no key at all")]
-    df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("template", F.lit(0))
+    other = notice.replace("invented", "other")
+    rows = [(1, f"own first line here\n{notice}\n\nx"), (2, f"{notice.replace('7', '12')}\nown second line here"), (3, notice), (4, other + "\nkept line of four"), (5, None), (6, ""), (2, "own second line here"), (None, "no key at all")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"template": F.lit(0), "_text": F.lit(1), "of": F.lit(2), "lines_dropped": F.lit(3)})
     got = line_dedup.drop_recurring_lines(df).collect()
     assert sorted((r.doc_id or 0, r.text, r.lines_dropped) for r in got if r.text is not None) == sorted(
-        [(1, rows[0][1], 0), (2, "own second line here", 1), (3, "", 1), (4, "kept line of four", 1), (6, "", 0), (2, "own second line here", 0), (0, "no key at all", 0)]
+        [(1, rows[0][1], 0), (2, "own second line here", 1), (3, "", 1), (4, rows[3][1], 0), (6, "", 0), (2, "own second line here", 0), (0, "no key at all", 0)]
     )
-    assert "template" in got[0] and len(got) == len(rows)
+    assert got[0].template == 0 and got[0].of == 2 and len(got) == len(rows)
+
+
+def test_words_vary_only_in_lines_of_many_documents(spark):
+    # Sentences made up here: two that differ in a third of their words, and a notice with a name.
+    rows = [(1, "She moved to Paris and worked as a teacher"), (2, "She moved to Paris and worked as a surgeon")]
+    names = [f"{a}{b}" for a in "KLMNP" for b in ("aro", "elin", "ivo", "uma", "orr")]
+    rows += [(10 + k, f"This made up notice was written for our reader {name}\nown line {name}") for k, name in enumerate(names)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(rows[:3]) | {10 + k: f"own line {name}" for k, name in enumerate(names) if k}
+
+
+def test_texts_of_very_many_lines(spark):
+    text = "\n".join(f"made up line {chr(97 + k % 26)}{'xyz'[k % 3] * (k // 26)}" for k in range(0, 1500)) + "\nshort" * 40_000
+    got = line_dedup.drop_recurring_lines(spark.createDataFrame([(1, text), (2, text + "\nown")], "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_dropped) for r in got} == {1: (text, 0), 2: ("own", 41_500)}
 
 
 def test_short_and_unspaced_lines_recur_too(spark):
