@@ -73,6 +73,22 @@ def epoch_batches(
     return sampling.epoch_batches(train, seed, epochs, batch_size)
 
 
+def split_manifest_files(
+    spark: SparkSession, labelled_csv: str, test_csv: str, dir: str = "images", seed: int = 23, valid_fraction: float = 0.2
+) -> DataFrame:
+    """``(manifest, image_id, path, label, split)`` from a labelled CSV (id and one
+    indicator per class) and a test CSV (id only), with the seeded split of the
+    labelled ids.  An id in both files gives two rows."""
+    labelled = manifests.read_manifest_csv(spark, labelled_csv)
+    indicators = F.array(*manifests.INDICATORS)
+    labelled = labelled.select("image_id", (F.array_position(indicators, 1) - 1).cast("int").alias("label"))
+    split = sampling.stratified_split(labelled, seed, valid_fraction).select(F.lit("labelled").alias("manifest"), "image_id", "label", "split")
+    test = manifests.read_manifest_csv(spark, test_csv, labelled=False)
+    test = test.select(F.lit("test").alias("manifest"), "image_id", F.lit(None).cast("int").alias("label"), F.lit("test").alias("split"))
+    path = F.concat(F.lit(f"{dir}/"), "image_id", F.lit(".jpg"))
+    return split.unionByName(test).select("manifest", "image_id", path.alias("path"), "label", "split")
+
+
 # DuckDB SQL stating the same results over the raw tables (used by tests).
 CURRENT_LABELS_CTE = r"""
 lbl_raw AS (

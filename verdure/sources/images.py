@@ -14,6 +14,7 @@ Plan shape, chosen so pixel payloads never cross a shuffle:
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -182,3 +183,31 @@ def read_image_folder(spark, path: str, recursive: bool = True) -> DataFrame:
         F.col("length").cast("long").alias("length"),
         "content",
     )
+
+
+def read_photo_folder(spark, path: str) -> DataFrame:
+    """``(image_id, height, width, pixels)`` of every photo under ``path``, in RGB.
+
+    Spark's image source decodes JPEG, PNG, GIF and BMP files in the JVM.  Grey
+    photos give three equal channels, and transparency is left out.  A file that
+    is no photo keeps its row, with null size and pixels.
+    """
+    from verdure.session import ship_package
+
+    ship_package(spark)
+    photos = spark.read.format("image").option("recursiveFileLookup", "true").load(path).select("image.*")
+
+    @F.pandas_udf(T.BinaryType())
+    def rgb(data: pd.Series, channels: pd.Series) -> pd.Series:
+        def one(blue_first: bytes, n: int) -> bytes | None:
+            if n < 1:
+                return None
+            pixels = np.frombuffer(blue_first, dtype=np.uint8).reshape(-1, n)
+            return (np.repeat(pixels, 3, axis=1) if n == 1 else pixels[:, 2::-1]).tobytes()
+
+        return pd.Series([one(d, n) for d, n in zip(data, channels)], dtype=object)
+
+    def known(size: str) -> Column:
+        return F.when(F.col("nChannels") > 0, F.col(size)).alias(size)
+
+    return photos.select(image_id_of_path("origin").alias("image_id"), known("height"), known("width"), rgb("data", "nChannels").alias("pixels"))
