@@ -167,11 +167,11 @@ def jaccard_truth(texts: dict[int, str], words: int, threshold: int) -> dict[int
 @pytest.mark.parametrize(("words", "threshold"), [(3, 90), (5, 80)])
 def test_similar_components_equal_brute_force(spark, words, threshold):
     rng = random.Random(words)
-    base = [[f"w{rng.randrange(400)}" for _ in range(n)] for n in (2, 5, 14, 40, 90, 91)]
+    base = [[f"w{rng.randrange(400)}" for _ in range(n)] for n in (2, 5, 14, 40, 90, 91, 300, 800)]
     rows = [(100, None), (101, ""), (102, "One two"), (103, "one\ttwo")]
-    for k in range(40):  # near copies around the threshold, and chains of them
-        own = list(base[k % 6])
-        for _ in range(rng.randrange(4)):
+    for k in range(64):  # near copies around the threshold, and chains of them
+        own = list(base[k % 8])
+        for _ in range(rng.randrange(1 + max(3, len(own) // 40))):
             own[rng.randrange(len(own))] = f"e{rng.randrange(3)}"
         rows.append((k, " ".join(own)))
     texts = {k: t or "" for k, t in rows}

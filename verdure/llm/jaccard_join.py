@@ -1,7 +1,7 @@
 """Linking documents whose sets of word n-grams are nearly equal, exactly.
 
 A parity-sketch join.  Each shingle of a document flips three bits in one of the
-``k`` blocks, of 64 bits each, of its sketch.  Where two sets differ in ``d``
+``k`` blocks, of 32 bits each, of its sketch.  Where two sets differ in ``d``
 shingles, their sketches differ in ``d`` blocks and ``3 d`` bits at most; so with
 ``k > d`` one block at least is equal.  How many shingles a linked pair may
 differ in follows from its size.  Documents are therefore sketched per band of
@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,7 @@ from verdure.llm.tables import corpus_table, stored
 from verdure.llm.tokens import offsets_of, text_slices
 
 #: Ratio between the largest sizes of two neighbouring bands.
-BAND_GROWTH = 1.25
+BAND_GROWTH = 1.7
 #: Bits that a shingle flips.
 FLIPS = 3
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
@@ -82,6 +82,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 class Bands:
     """Bands of set sizes and the blocks that each needs for ``threshold`` (a
     percentage): linked sets of ``a <= b`` shingles differ in at most
+    ``(a + b) * (100 - threshold) / (100 + threshold)``, which is never more than
     ``a * (100 - threshold) / threshold``."""
 
     def __init__(self, threshold: int):
@@ -93,17 +94,25 @@ class Bands:
     def band(self, size: int) -> int:
         return int(np.ceil(np.log(size) / np.log(BAND_GROWTH) - 1e-9))
 
+    def largest(self, band: int) -> int:
+        return int(BAND_GROWTH**band + 1e-6)
+
+    def most_apart_in(self, band: int, size: int) -> int:
+        """What a set of ``size`` may differ in from a linked one of the same band."""
+        partner = min(self.largest(band), size * 100 // self.threshold)
+        return (size + partner) * (100 - self.threshold) // (100 + self.threshold)
+
     def blocks(self, band: int) -> int:
-        """One more than a linked pair may differ in, and some to spare: see
-        ``needs_empty``."""
-        apart = self.most_apart(int(BAND_GROWTH**band + 1e-6))
+        """One more than a linked pair may differ in, as no set of the band is larger
+        than its end, and some to spare: see ``needs_empty``."""
+        apart = self.most_apart_in(band, self.largest(band))
         return apart + 2 + apart // 12
 
-    def needs_empty(self, size: int, bits: np.ndarray) -> bool:
+    def needs_empty(self, band: int, size: int, bits: np.ndarray) -> bool:
         """Whether an empty block may be all that a linked pair shares.  Empty
         blocks are alike in unrelated documents, so others leave them out; one
         side with few empty blocks is enough to find a pair by another block."""
-        return len(bits) - self.most_apart(size) <= np.count_nonzero(bits == 0)
+        return len(bits) - self.most_apart_in(band, size) <= np.count_nonzero(bits == 0)
 
     def of(self, size: int) -> range:
         """Bands where a set meets sets as large as itself or larger."""
@@ -111,17 +120,17 @@ class Bands:
 
 
 def sketch(hashes: np.ndarray, blocks: int) -> np.ndarray:
-    """Blocks of 64 bits; every hash flips ``FLIPS`` bits of one of them."""
-    block = (hashes >> np.uint64(24)) % np.uint64(blocks) * np.uint64(64)
-    places = np.concatenate([block + ((hashes >> np.uint64(6 * k)) & np.uint64(63)) for k in range(FLIPS)])
-    odd = np.bincount(places.astype(np.int64), minlength=64 * blocks) & 1
-    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+    """Blocks of 32 bits; every hash flips ``FLIPS`` bits of one of them."""
+    block = (hashes >> np.uint64(24)) % np.uint64(blocks) * np.uint64(32)
+    places = np.concatenate([block + ((hashes >> np.uint64(5 * k)) & np.uint64(31)) for k in range(FLIPS)])
+    odd = np.bincount(places.astype(np.int64), minlength=32 * blocks) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int32)
 
 
 def sketches(docs: DataFrame, key: str, text: str, words: int, threshold: int) -> DataFrame:
     """``(id, n, sum, xor, bands)``: size and two hashes of each row's set, and
     its sketch for each band in which it may meet a partner."""
-    one = T.StructType([T.StructField("band", T.IntegerType()), T.StructField("empty", T.BooleanType()), T.StructField("bits", T.ArrayType(T.LongType(), False))])
+    one = T.StructType([T.StructField("band", T.IntegerType()), T.StructField("empty", T.BooleanType()), T.StructField("bits", T.ArrayType(T.IntegerType(), False))])
     schema = T.StructType([
         T.StructField("id", T.LongType()),
         T.StructField("n", T.LongType()),
@@ -139,9 +148,9 @@ def sketches(docs: DataFrame, key: str, text: str, words: int, threshold: int) -
                 # Sets that only equal ones can link with need no sketch.
                 own = [list(bands.of(len(s))) if bands.most_apart(len(s)) else [] for s in sets]
                 bits = [sketch(s, bands.blocks(j)) for s, js in zip(sets, own, strict=True) for j in js]
-                lists = pa.ListArray.from_arrays(pa.array(offsets_of(np.array([len(x) for x in bits], dtype=np.int64)).astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int64), *bits])))
-                sizes = [len(s) for s, js in zip(sets, own, strict=True) for _ in js]
-                empty = pa.array([bands.needs_empty(n, x) for n, x in zip(sizes, bits, strict=True)], pa.bool_())
+                lists = pa.ListArray.from_arrays(pa.array(offsets_of(np.array([len(x) for x in bits], dtype=np.int64)).astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int32), *bits])))
+                sizes = [(j, len(s)) for s, js in zip(sets, own, strict=True) for j in js]
+                empty = pa.array([bands.needs_empty(*of, x) for of, x in zip(sizes, bits, strict=True)], pa.bool_())
                 pairs = pa.StructArray.from_arrays([pa.array([j for js in own for j in js], pa.int32()), empty, lists], ["band", "empty", "bits"])
                 with np.errstate(over="ignore"):
                     sums = np.array([mixed(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
@@ -175,7 +184,7 @@ def links_among(pairs: DataFrame, bits: DataFrame, docs: DataFrame, words: int,
     def side(x: str) -> DataFrame:
         return bits.select(F.col("id").alias(x), "band", F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
 
-    apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y).cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), F.lit(0), lambda t, x: t + x)
     near = pairs.join(side("a"), ["a", "band"]).join(side("b"), ["b", "band"])
     near = near.where(F.greatest("n_a", "n_b") * threshold <= F.least("n_a", "n_b") * 100)
     near = near.where(apart <= FLIPS * F.expr(f"least(n_a, n_b) * {100 - threshold} div {threshold}"))
@@ -245,8 +254,9 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     blocks = bits.select("id", "band", "empty", F.posexplode("bits").alias("at", "value")).where("value != 0 or empty")
     blocks = blocks.select("id", "band", F.xxhash64("band", "at", "value").alias("block"))
-    shared = blocks.groupBy("block").agg(F.count("*").alias("members")).where("members > 1")
-    members = stored(blocks.join(shared, "block"), "shared-blocks")
+    # Counted where they lie, so that blocks are shuffled once.
+    members = blocks.withColumn("members", F.count("*").over(Window.partitionBy("block"))).where("members > 1")
+    members = stored(members, "shared-blocks")
 
     # Each member against the hub of its block: the one whose blocks are the
     # most common ones, as those of an original are among its edited copies.
