@@ -31,7 +31,7 @@ from verdure.llm.tables import corpus_table, stored
 from verdure.llm.tokens import offsets_of, text_slices
 
 #: Ratio between the largest sizes of two neighbouring bands.
-BAND_GROWTH = 1.7
+BAND_GROWTH = 1.25
 #: Bits that a shingle flips.
 FLIPS = 3
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
