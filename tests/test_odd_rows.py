@@ -7,6 +7,7 @@ import glob
 import numpy as np
 from pyspark.sql import functions as F
 
+from verdure.plans.training_logs import epoch_loss_of_steps
 from verdure.functions import pixels
 from verdure.functions.columns import elements, usable_vector
 from verdure.plans import labels, predictions, training
@@ -68,3 +69,11 @@ def test_a_run_without_usable_test_scores_makes_predictions_null(spark, sf0001,
     spark.read.parquet(f"{sf0001}/test_manifest.parquet").write.parquet(f"{scratch_dir}/test_manifest.parquet")
     found = predictions.predict_tta_ensemble(spark, scratch_dir)
     assert found.count() > 0 and found.where("healthy is not null").count() == 0
+
+
+def test_epoch_loss_of_steps_without_rows(spark):
+    # Made-up steps: an infinite loss without rows, only such steps, and a NaN beside an infinite one.
+    inf, nan = float("inf"), float("nan")
+    steps = [(1, 0, 16, 2.0), (1, 0, 0, inf), (1, 1, 0, 3.0), (1, 2, 4, inf), (1, 2, 0, nan), (1, 3, 4, 1.0), (1, 3, 0, 9.0), (1, 3, 2, None)]
+    got = epoch_loss_of_steps(spark.createDataFrame(steps, "run_id long, epoch int, batch_rows int, loss double"))
+    assert {r.epoch: str(r.loss) for r in got.collect()} == {0: "inf", 1: "None", 2: "nan", 3: "1.0"}

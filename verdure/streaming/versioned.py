@@ -10,13 +10,14 @@ uses only earlier partitions, which keeps a replayed batch deterministic.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from verdure.session import path_exists
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key_cols: Sequence[str]):
@@ -34,19 +35,10 @@ class VersionedTable:
         cols = [f.name for f in self.schema.fields]
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def _exists(self) -> bool:
-        local = self.path[len("file:"):] if self.path.startswith("file:") else self.path
-        if "://" in self.path and not self.path.startswith("file:"):
-            jvm = self.spark.sparkContext._jvm
-            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-            p = jvm.org.apache.hadoop.fs.Path(self.path)
-            return p.getFileSystem(conf).exists(p)
-        return os.path.isdir(local) and any(n.startswith("batch_id=") for n in os.listdir(local))
-
     def versions(self, before: int | None = None) -> DataFrame:
         """All row versions with their ``batch_id`` (optionally only earlier ones)."""
         full = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
-        if not self._exists():
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], full)
         df = self.spark.read.schema(full).parquet(self.path)
         if before is not None:
