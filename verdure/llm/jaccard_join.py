@@ -1,8 +1,8 @@
 """Linking documents whose sets of word n-grams are nearly equal, exactly.
 
-A parity-sketch join.  Each shingle of a document flips three bits in one of the
+A parity-sketch join.  Each shingle of a document flips six bits in one of the
 ``k`` blocks, of 32 bits each, of its sketch.  Where two sets differ in ``d``
-shingles, their sketches differ in ``d`` blocks and ``3 d`` bits at most; so with
+shingles, their sketches differ in ``d`` blocks and ``6 d`` bits at most; so with
 ``k > d`` one block at least is equal.  How many shingles a linked pair may
 differ in follows from its size.  Documents are therefore sketched per band of
 sizes, joined on equal blocks, filtered by the Hamming distance of their
@@ -32,8 +32,8 @@ from verdure.llm.tokens import offsets_of, text_slices
 
 #: Ratio between the largest sizes of two neighbouring bands.
 BAND_GROWTH = 1.25
-#: Bits that a shingle flips.
-FLIPS = 3
+#: Bits that a shingle flips.  Many, so that blocks of one shingle differ too.
+FLIPS = 6
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -121,7 +121,7 @@ class Bands:
 
 def sketch(hashes: np.ndarray, blocks: int) -> np.ndarray:
     """Blocks of 32 bits; every hash flips ``FLIPS`` bits of one of them."""
-    block = (hashes >> np.uint64(24)) % np.uint64(blocks) * np.uint64(32)
+    block = (hashes >> np.uint64(30)) % np.uint64(blocks) * np.uint64(32)
     places = np.concatenate([block + ((hashes >> np.uint64(5 * k)) & np.uint64(31)) for k in range(FLIPS)])
     odd = np.bincount(places.astype(np.int64), minlength=32 * blocks) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int32)
