@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from verdure.llm.components import connected_components
 from verdure.llm.tables import corpus_table, stored
 from verdure.llm.tokens import offsets_of, text_slices
+from verdure.operators.membership import rows_maybe_in
 
 #: Ratio between the largest sizes of two neighbouring bands.
 BAND_GROWTH = 1.25
@@ -177,6 +178,12 @@ def hashed_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, "id long, shingles array<bigint>")
 
 
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``id`` is in ``wanted``.  Most others are left out
+    before the join, so that it moves few texts."""
+    return rows_maybe_in(docs, "id", wanted).join(wanted, "id", "left_semi")
+
+
 def links_among(pairs: DataFrame, bits: DataFrame, docs: DataFrame, words: int, threshold: int) -> DataFrame:
     """Those of the pairs ``(a, b, band)`` that link: first by the Hamming
     distance of their sketches, then by their sets."""
@@ -191,7 +198,7 @@ def links_among(pairs: DataFrame, bits: DataFrame, docs: DataFrame, words: int,
     near = stored(near.select("a", "b").distinct(), "near-pairs")
 
     wanted = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
-    sets = stored(hashed_sets(docs.join(wanted, "id", "left_semi"), words), "shingles")
+    sets = stored(hashed_sets(texts_of(docs, wanted), words), "shingles")
     both = near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("_a")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("_b")), "b")
     common = F.size(F.array_intersect("_a", "_b"))
     return both.where(common * 100 >= (F.size("_a") + F.size("_b") - common) * threshold).select("a", "b")
@@ -215,7 +222,7 @@ def pairs_by_difference(spokes: DataFrame, found: DataFrame, docs: DataFrame, wo
     placed = stored(placed.join(mixed_hubs.select("hub", "band"), ["hub", "band"]).drop("centre"), "apart")
 
     wanted = placed.select("id").union(placed.select("hub")).distinct()
-    sets = stored(hashed_sets(docs.join(wanted, "id", "left_semi"), words), "shingles")
+    sets = stored(hashed_sets(texts_of(docs, wanted), words), "shingles")
     both = placed.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("centre")), "hub")
     apart = F.concat(F.sort_array(F.array_except("shingles", "centre")), F.sort_array(F.array_except("centre", "shingles")))
     both = both.select("id", F.size("shingles").alias("n"), "band", "component", "hub", apart.alias("apart")).withColumn("far", F.size("apart"))
