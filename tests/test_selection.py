@@ -7,6 +7,9 @@ import pytest
 from verdure.operators.blending import fit_blend
 from verdure.operators.calibration import best_temperatures
 from verdure.operators.resampling import image_weights, resampled_mean_auc
+from verdure.plans import selection
+from verdure.plans.evaluation import best_epoch
+from verdure.plans.predictions import ensemble_missing_ids
 
 
 def made_up_rows(seed, n, sharpness, ties=False):
@@ -94,3 +97,28 @@ def test_blend_of_one_model_and_of_impossible_ones(spark):
     # Each model all but rules out what the other one is sure of.
     weights, loss = fit_blend(spark.createDataFrame([([-2000.0, 0.0],), ([0.0, -2000.0],)], "logs array<double>"), 2)
     assert weights == pytest.approx([0.5, 0.5]) and loss == pytest.approx(np.log(2))
+
+
+def test_fitted_blend_is_submitted(spark, sf001, scratch_dir):
+    out = f"{scratch_dir}/fit"
+    rows = selection.fit_ensemble_weights(spark, sf001, out).collect()
+    assert sum(r.weight for r in rows) == pytest.approx(1, abs=1e-9)
+    assert {(r.n, r.loss) for r in rows} == {(rows[0].n, rows[0].loss)}
+    assert rows[0].loss <= min(r.loss_alone for r in rows) + 1e-4
+    submission = spark.read.csv(f"{out}/submission", header=True, inferSchema=True)
+    filled = submission.where("healthy is not null")
+    total = filled.selectExpr("healthy + multiple_diseases + rust + scab as p").toPandas().p
+    assert len(total) and np.allclose(total, 1)
+    missing = spark.read.parquet(f"{out}/missing")
+    assert submission.count() - filled.count() == missing.select("image_id").distinct().count()
+    assert missing.count() == ensemble_missing_ids(spark, sf001, {r.run_id: 1.0 for r in rows}).count()
+
+
+def test_intervals_hold_the_best_epochs_of_the_leaderboard(spark, sf001):
+    rows = {r.run_id: r for r in selection.leaderboard_intervals(spark, sf001, resamples=40).collect()}
+    best = {r.run_id: r for r in best_epoch(spark, sf001).where("best_epoch is not null").collect()}
+    assert rows.keys() == best.keys()
+    for run, r in rows.items():
+        assert (r.best_epoch, r.auc_mean) == (best[run].best_epoch, pytest.approx(best[run].best_auc_mean, abs=1e-9))
+        assert r.low <= r.high
+    assert sum(r.best_share for r in rows.values()) >= 1 - 1e-9
