@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, root)``, where ``docs`` has the columns of the
 ``documents`` table, and returns what it keeps.  ``run`` writes every stage's
 result to the shared folder and reads it back, so that a lost executor costs
-one stage at most.
+one stage at most.  It is deleted when the next stage's result is written.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from verdure.llm.jaccard_join import similar_components
 from verdure.llm.language import keep_known_languages
 from verdure.llm.line_dedup import drop_recurring_lines
 from verdure.llm.packing import pack
-from verdure.llm.tables import corpus_table, stored
+from verdure.llm.tables import corpus_table, passing_tables, stored
 from verdure.llm.tokens import vocabulary_path
+from verdure.operators.membership import rows_not_in
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,7 +37,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The first document of each group of near duplicates: five-word shingles,
     four fifths of them in common.  Rows that share a key stay or go together."""
     copies = similar_components(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return rows_not_in(docs, "doc_id", stored(copies, "copies"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -55,6 +56,10 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the ``documents`` table under ``root``."""
     docs = corpus_table(spark, root, "documents")
+    before: list[str] = []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
+        with passing_tables(spark) as passing:
+            passing += before
+            docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
+            before = passing[-1:]
     return docs

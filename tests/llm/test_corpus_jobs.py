@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -20,6 +21,7 @@ from verdure.llm import encoding, fingerprints, jaccard_join, language, line_ded
 from verdure.llm.components import connected_components
 from verdure.llm.digests import ids_crc32
 from verdure.llm.tokens import tokenizer, vocabulary_path
+from verdure.session import work_dir
 
 BYTES, WORDS = vocabulary_path("byte_bpe_50k.json"), vocabulary_path("word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ids string, band int, _first int"
@@ -312,3 +314,17 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
         assert after.columns == docs.columns and 0.8 * before.count() <= after.count() <= before.count(), name
         before = after
     assert corpus_pipeline.packed_sequences(spark, before, sf0001).agg(F.countDistinct("doc_id")).first()[0] == before.count()
+
+
+def test_blocks_of_one_shingle_are_seldom_equal_by_chance():
+    hashes = jaccard_join.mixed(np.arange(1, 5001, dtype=np.uint64))
+    assert len({int(jaccard_join.sketch(hashes[k : k + 1], 1)[0]) for k in range(5000)}) >= 4998
+
+
+def test_the_pipeline_keeps_only_its_last_table(spark, sf0001):
+    def folders():
+        return {name for name in os.listdir(work_dir(spark).removeprefix("file:")) if name.startswith(("language-", "lines-", "near-", "packing-", "sketches-", "spokes-", "pairs-"))}
+
+    before = folders()
+    assert corpus_pipeline.run(spark, sf0001).count() > 0
+    assert [name.split("-")[0] for name in folders() - before] == ["packing"]

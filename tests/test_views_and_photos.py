@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from verdure.classes import CLASS_NAMES
 from verdure.functions import pixels as px
 from verdure.operators import views
-from verdure.operators.membership import rows_maybe_in
+from verdure.operators.membership import rows_maybe_in, rows_not_in, rows_numbered
 from verdure.operators.training import TrainConfig, fit_linear_head
 from verdure.plans import photos, review, training
 from verdure.plans.labels import current_labels, split_manifest_files
@@ -166,3 +166,10 @@ def test_training_without_rows_gives_an_empty_history(spark, scratch_dir):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{scratch_dir}/{name}.parquet")
     assert training.train_evaluate_head(spark, scratch_dir).count() == 0
     assert training.lr_range_test(spark, scratch_dir).count() == 0
+
+
+def test_exact_membership_keeps_null_and_repeated_keys(spark):
+    rows = spark.range(3000).selectExpr("if(id % 10 = 0, null, id div 2) as k", "id as row")
+    odd = rows.where("k % 3 = 0").select("k")
+    assert sorted(r.row for r in rows_not_in(rows, "k", odd).collect()) == [i for i in range(3000) if i % 10 == 0 or i // 2 % 3]
+    assert sorted(r.row for r in rows_numbered(rows, "row", rows.where("row % 7 = 0").select("row")).collect()) == list(range(0, 3000, 7))

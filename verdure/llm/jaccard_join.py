@@ -1,12 +1,12 @@
 """Linking documents whose sets of word n-grams are nearly equal, exactly.
 
-A parity-sketch join.  Each shingle of a document flips six bits in one of the
+A parity-sketch join.  Each shingle of a document flips twelve bits in one of the
 ``k`` blocks, of 32 bits each, of its sketch.  Where two sets differ in ``d``
-shingles, their sketches differ in ``d`` blocks and ``6 d`` bits at most; so with
+shingles, their sketches differ in ``d`` blocks and ``12 d`` bits at most; so with
 ``k > d`` one block at least is equal.  How many shingles a linked pair may
 differ in follows from its size.  Documents are therefore sketched per band of
-sizes, joined on equal blocks, filtered by the Hamming distance of their
-sketches, and compared shingle by shingle at last.  No linked pair is missed.
+sizes, joined on equal blocks, filtered by how many blocks and bits of their
+sketches differ, and compared shingle by shingle at last.  No linked pair is missed.
 
 Documents with equal sets count as one from the start.  Groups of many similar
 documents are not expanded into pairs: each block's members are first compared
@@ -17,6 +17,7 @@ differ from the hub in some of the same shingles, are compared with each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdure.llm.components import connected_components
-from verdure.llm.tables import corpus_table, stored
+from verdure.llm.tables import corpus_table, passing_tables, stored
 from verdure.llm.tokens import offsets_of, text_slices
-from verdure.operators.membership import rows_maybe_in
+from verdure.operators.membership import rows_maybe_in, rows_numbered
 
 #: Ratio between the largest sizes of two neighbouring bands.
 BAND_GROWTH = 1.25
-#: Bits that a shingle flips.  Many, so that blocks of one shingle differ too.
-FLIPS = 6
+#: The ways to flip six of 16 bits.  A shingle flips one of them in either half of
+#: its block: 64 million ways, so that few blocks of one shingle are equal by chance.
+HALVES = np.array([sum(1 << bit for bit in bits) for bits in combinations(range(16), 6)], dtype=np.uint32)
+FLIPS = 12
+#: Bits of a block's key that hold its band.
+BAND_BITS = 7
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -105,15 +110,16 @@ class Bands:
 
     def blocks(self, band: int) -> int:
         """One more than a linked pair may differ in, as no set of the band is larger
-        than its end, and some to spare: see ``needs_empty``."""
+        than its end, and some to spare: see ``least_shared``."""
         apart = self.most_apart_in(band, self.largest(band))
         return apart + 2 + apart // 12
 
-    def needs_empty(self, band: int, size: int, bits: np.ndarray) -> bool:
-        """Whether an empty block may be all that a linked pair shares.  Empty
-        blocks are alike in unrelated documents, so others leave them out; one
-        side with few empty blocks is enough to find a pair by another block."""
-        return len(bits) - self.most_apart_in(band, size) <= np.count_nonzero(bits == 0)
+    def least_shared(self, band: int, size: int, bits: np.ndarray) -> int:
+        """How many blocks that are not empty a set shares with each linked one of its
+        band.  0 if an empty block may be all that they share: empty blocks are alike in
+        unrelated documents, so other sets leave them out; one side with few empty
+        blocks is enough to find a pair by another block."""
+        return max(0, len(bits) - self.most_apart_in(band, size) - np.count_nonzero(bits == 0))
 
     def of(self, size: int) -> range:
         """Bands where a set meets sets as large as itself or larger."""
@@ -121,17 +127,22 @@ class Bands:
 
 
 def sketch(hashes: np.ndarray, blocks: int) -> np.ndarray:
-    """Blocks of 32 bits; every hash flips ``FLIPS`` bits of one of them."""
-    block = (hashes >> np.uint64(30)) % np.uint64(blocks) * np.uint64(32)
-    places = np.concatenate([block + ((hashes >> np.uint64(5 * k)) & np.uint64(31)) for k in range(FLIPS)])
-    odd = np.bincount(places.astype(np.int64), minlength=32 * blocks) & 1
-    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int32)
+    """Blocks of 32 bits; every hash flips ``FLIPS`` bits of one of them.  The hashes
+    are sorted, and their upper half names the block, so those of a block are neighbours."""
+    half = np.uint64(32)
+    block = ((hashes >> half) * np.uint64(blocks)) >> half
+    way = ((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(len(HALVES) ** 2)) >> half
+    upper, lower = np.divmod(way, np.uint64(len(HALVES)))
+    starts = np.flatnonzero(np.diff(block, prepend=np.uint64(blocks)))
+    out = np.zeros(blocks, dtype=np.uint32)
+    out[block[starts]] = np.bitwise_xor.reduceat(HALVES[upper] << np.uint32(16) | HALVES[lower], starts)
+    return out.view(np.int32)
 
 
 def sketches(docs: DataFrame, key: str, text: str, words: int, threshold: int) -> DataFrame:
     """``(id, n, sum, xor, bands)``: size and two hashes of each row's set, and
     its sketch for each band in which it may meet a partner."""
-    one = T.StructType([T.StructField("band", T.IntegerType()), T.StructField("empty", T.BooleanType()), T.StructField("bits", T.ArrayType(T.IntegerType(), False))])
+    one = T.StructType([T.StructField("band", T.IntegerType()), T.StructField("least", T.IntegerType()), T.StructField("bits", T.ArrayType(T.IntegerType(), False))])
     schema = T.StructType([
         T.StructField("id", T.LongType()),
         T.StructField("n", T.LongType()),
@@ -151,8 +162,8 @@ def sketches(docs: DataFrame, key: str, text: str, words: int, threshold: int) -
                 bits = [sketch(s, bands.blocks(j)) for s, js in zip(sets, own, strict=True) for j in js]
                 lists = pa.ListArray.from_arrays(pa.array(offsets_of(np.array([len(x) for x in bits], dtype=np.int64)).astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int32), *bits])))
                 sizes = [(j, len(s)) for s, js in zip(sets, own, strict=True) for j in js]
-                empty = pa.array([bands.needs_empty(*of, x) for of, x in zip(sizes, bits, strict=True)], pa.bool_())
-                pairs = pa.StructArray.from_arrays([pa.array([j for js in own for j in js], pa.int32()), empty, lists], ["band", "empty", "bits"])
+                least = pa.array([bands.least_shared(*of, x) for of, x in zip(sizes, bits, strict=True)], pa.int32())
+                pairs = pa.StructArray.from_arrays([pa.array([j for js in own for j in js], pa.int32()), least, lists], ["band", "least", "bits"])
                 with np.errstate(over="ignore"):
                     sums = np.array([mixed(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
                 xors = np.array([np.bitwise_xor.reduce(s) for s in sets], dtype=np.uint64).view(np.int64)
@@ -185,16 +196,19 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def links_among(pairs: DataFrame, bits: DataFrame, docs: DataFrame, words: int, threshold: int) -> DataFrame:
-    """Those of the pairs ``(a, b, band)`` that link: first by the Hamming
-    distance of their sketches, then by their sets."""
+    """Those of the pairs ``(a, b, band)`` that link: first by the blocks and bits
+    in which their sketches differ, then by their sets."""
+    pairs = stored(pairs, "pairs")
+    bits = rows_maybe_in(bits, "id", pairs.select("a").union(pairs.select("b")))
 
     def side(x: str) -> DataFrame:
         return bits.select(F.col("id").alias(x), "band", F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
 
-    apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y).cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), F.lit(0), lambda t, x: t + x)
+    apart = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))))
     near = pairs.join(side("a"), ["a", "band"]).join(side("b"), ["b", "band"])
     near = near.where(F.greatest("n_a", "n_b") * threshold <= F.least("n_a", "n_b") * 100)
-    near = near.where(apart <= FLIPS * F.expr(f"least(n_a, n_b) * {100 - threshold} div {threshold}"))
+    near = near.select("a", "b", apart.alias("apart"), F.expr(f"(n_a + n_b) * {100 - threshold} div {100 + threshold}").alias("most"))
+    near = near.where(F.size(F.array_remove("apart", 0)) <= F.col("most")).where(F.aggregate("apart", F.lit(0), lambda t, x: t + x) <= FLIPS * F.col("most"))
     near = stored(near.select("a", "b").distinct(), "near-pairs")
 
     wanted = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
@@ -240,6 +254,37 @@ def pairs_by_difference(spokes: DataFrame, found: DataFrame, docs: DataFrame, wo
     return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), F.col("band_a").alias("band")).distinct()
 
 
+def components_of_sets(sketched: DataFrame, docs: DataFrame, words: int, threshold: int) -> DataFrame:
+    """``(id, component)`` of the sketched sets, all different, that link with others."""
+    bits = sketched.select("id", "n", F.inline("bands"))
+    blocks = bits.select("id", "band", "least", F.posexplode("bits").alias("at", "value")).where("value != 0 or least = 0")
+    # Keys of 48 bits that hold the band too: most of what is shuffled are these rows.
+    short = F.shiftleft(F.xxhash64("at", "value").bitwiseAND(F.lit((1 << (48 - BAND_BITS)) - 1)), BAND_BITS)
+    blocks = blocks.select("id", short.bitwiseOR(F.col("band").cast("long")).alias("block"))
+
+    def shared(blocks: DataFrame, name: str) -> DataFrame:
+        # Counted where they lie, so that blocks are shuffled once.
+        return stored(blocks.withColumn("members", F.count("*").over(Window.partitionBy("block"))).where("members > 1"), name)
+
+    members = shared(blocks, "shared-blocks").withColumn("band", F.col("block").bitwiseAND(F.lit((1 << BAND_BITS) - 1)).cast("int"))
+    # Common phrases make some blocks of unrelated documents equal, but too few of them.
+    enough = members.groupBy("id", "band").agg(F.count("*").alias("found")).join(bits.select("id", "band", "least"), ["id", "band"]).where("found >= least")
+    members = shared(members.drop("members").join(enough.select("id", "band").distinct(), ["id", "band"]), "likely-blocks")
+
+    # Each member against the hub of its block: the one whose blocks are the
+    # most common ones, as those of an original are among its edited copies.
+    weight = members.groupBy("id", "band").agg(F.sum("members").alias("weight"))
+    hubs = members.join(weight, ["id", "band"]).groupBy("block").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top"))
+    members = stored(members.join(hubs.select("block", (-F.col("top.id")).alias("hub")), "block").where("hub != id"), "spokes")
+    pairs = members.select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b"), "band").distinct()
+    links = stored(links_among(pairs, bits, docs, words, threshold), "links")
+
+    # Then those that are still apart, where they differ from their hub alike.
+    spokes = members.where("members > 2").select("id", "hub", "band").distinct()
+    rest = pairs_by_difference(spokes, connected_components(links), docs, words, threshold)
+    return connected_components(links.union(links_among(rest, bits, docs, words, threshold)))
+
+
 def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, threshold: int = 80) -> DataFrame:
     """``(key, n_shingles, component_id)`` for every row.
 
@@ -256,30 +301,10 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     same = ["n", "sum", "xor"]
     groups = rows.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first"), F.min_by("row", "id").alias("row"))
     groups = stored(groups, "equal-sets")
-    firsts = rows.join(groups.select("row"), "row", "left_semi")
-    bits = stored(firsts.select("id", "n", F.inline("bands")), "firsts")
-
-    blocks = bits.select("id", "band", "empty", F.posexplode("bits").alias("at", "value")).where("value != 0 or empty")
-    blocks = blocks.select("id", "band", F.xxhash64("band", "at", "value").alias("block"))
-    # Counted where they lie, so that blocks are shuffled once.
-    members = blocks.withColumn("members", F.count("*").over(Window.partitionBy("block"))).where("members > 1")
-    members = stored(members, "shared-blocks")
-
-    # Each member against the hub of its block: the one whose blocks are the
-    # most common ones, as those of an original are among its edited copies.
-    weight = members.groupBy("id", "band").agg(F.sum("members").alias("weight"))
-    hubs = members.join(weight, ["id", "band"]).groupBy("block").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top"))
-    members = stored(members.join(hubs.select("block", (-F.col("top.id")).alias("hub")), "block").where("hub != id"), "spokes")
-    pairs = members.select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b"), "band").distinct()
-    links = stored(links_among(pairs, bits, named, words, threshold), "links")
-
-    # Then those that are still apart, where they differ from their hub alike.
-    spokes = members.where("members > 2").select("id", "hub", "band").distinct()
-    rest = pairs_by_difference(spokes, connected_components(links), named, words, threshold)
-    links = links.union(links_among(rest, bits, named, words, threshold))
+    with passing_tables(docs.sparkSession):
+        found = components_of_sets(rows_numbered(rows, "row", groups.select("row")), named, words, threshold).withColumnRenamed("id", "first")
 
     # Members of a group of equal sets take the component of its first key.
-    found = connected_components(links).withColumnRenamed("id", "first")
     placed = groups.join(found, "first", "left").withColumn("component", F.coalesce("component", "first")).drop("first", "row")
     return rows.select("id", *same).join(placed, same, "left").select(
         F.col("id").alias(key),

@@ -32,6 +32,8 @@ UNKNOWN = "und"
 CLASSES = 1 << 16
 #: Labelled rows that the text model is fitted on, at most.
 SAMPLE_ROWS = 4000
+#: Bytes of text that a task scores at a time; its work space takes some 40 times as much.
+SCORED_BYTES = 1 << 19
 #: Neighbouring sequences share bytes; their evidence counts for a third.
 TEMPER = 1 / 3
 #: Rows that a parent's distribution counts for beside a host's own.
@@ -74,7 +76,8 @@ def fit_text_model(labelled: DataFrame, text: str = "text", label: str = "lang",
     counts = np.full((len(names) + 1, CLASSES), 0.01)
     for k, name in enumerate(names):
         texts = string_column(rows.filter(pc.equal(rows["label"], name))["text"][: parts[name]].combine_chunks())
-        counts[k] += np.bincount(sequence_classes(texts)[1], minlength=CLASSES)
+        for a, b in slices(texts, SCORED_BYTES):
+            counts[k] += np.bincount(sequence_classes(texts.slice(a, b - a))[1], minlength=CLASSES)
     counts[-1] = 1
     return [*names, UNKNOWN], np.log(counts / counts.sum(axis=1, keepdims=True))
 
@@ -86,7 +89,7 @@ def text_evidence(model: np.ndarray, text: str | Column) -> Column:
     def score(column: pa.Array) -> pa.Array:
         texts = string_column(column)
         out = np.zeros((len(texts), len(model)))
-        for a, b in slices(texts):
+        for a, b in slices(texts, SCORED_BYTES):
             at, classes = sequence_classes(texts.slice(a, b - a))
             for k, row in enumerate(model):
                 total = np.concatenate([[0.0], np.cumsum(row[classes])])
