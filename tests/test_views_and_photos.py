@@ -21,7 +21,7 @@ from verdure.plans.publish import read_submission
 from verdure.plans.scores import current_scores
 from verdure.sources.images import read_photo_folder
 from verdure.sources.manifests import INDICATORS, write_csv
-from verdure.sources.tables import SCHEMAS
+from verdure.sources.tables import SCHEMAS, read_table
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,12 @@ def test_photos_keep_size_and_colour_order(spark, scratch_dir):
         assert found.shape == (16, 24, 3) and np.abs(found.astype(int) - colour).max() <= 4
 
 
+def test_images_for_views_are_spread_over_all_task_slots(spark, sf0001):
+    ids = read_table(spark, sf0001, "test_manifest").select("image_id")
+    found = photos.images_of(spark, sf0001, ids)
+    assert found.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_views_are_the_composition_of_their_steps(images):
     rows = views.evaluation_views(images.where("label < 2"), images.where("label > 1"), size=12, views=3).collect()
     source = {r.image_id: px.to_image(r.height, r.width, r.pixels) for r in images.collect()}
