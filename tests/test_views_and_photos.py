@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from verdure.classes import CLASS_NAMES
 from verdure.functions import pixels as px
 from verdure.operators import views
+from verdure.operators.images import view_tensor
 from verdure.operators.membership import rows_maybe_in, rows_not_in, rows_numbered
 from verdure.operators.training import TrainConfig, fit_linear_head
 from verdure.plans import photos, review, training
@@ -54,6 +55,14 @@ def test_images_for_views_are_spread_over_all_task_slots(spark, sf0001):
     assert found.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
 
 
+def test_a_jittered_view_is_the_composition_of_its_steps():
+    img = np.random.default_rng(5).integers(0, 256, (9, 9, 3)).astype(np.uint8)
+    for angle, hflip, vflip, first in [(0.0, False, False, True), (17.5, True, False, False), (-90.0, False, True, True), (200.0, True, True, False)]:
+        want = px.color_jitter(px.flip(px.rotate_nearest(img, angle), hflip, vflip), 0.9, 1.2, first)
+        got = view_tensor(px.level_planes(img), 9, angle, hflip, vflip, 0.9, 1.2, first)
+        assert (got == px.normalized_tensor(want)).all()
+
+
 def test_views_are_the_composition_of_their_steps(images):
     rows = views.evaluation_views(images.where("label < 2"), images.where("label > 1"), size=12, views=3).collect()
     source = {r.image_id: px.to_image(r.height, r.width, r.pixels) for r in images.collect()}
