@@ -4,12 +4,14 @@ made up here."""
 from __future__ import annotations
 
 import itertools
+from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from verdure.classes import CLASS_NAMES
+from verdure.functions import codecs
 from verdure.functions import pixels as px
 from verdure.operators import views
 from verdure.operators.images import view_tensor
@@ -22,7 +24,7 @@ from verdure.plans.publish import read_submission
 from verdure.plans.scores import current_scores
 from verdure.sources.images import read_photo_folder
 from verdure.sources.manifests import INDICATORS, write_csv
-from verdure.sources.tables import SCHEMAS, read_table
+from verdure.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -49,9 +51,12 @@ def test_photos_keep_size_and_colour_order(spark, scratch_dir):
         assert found.shape == (16, 24, 3) and np.abs(found.astype(int) - colour).max() <= 4
 
 
-def test_images_for_views_are_spread_over_all_task_slots(spark, sf0001):
-    ids = read_table(spark, sf0001, "test_manifest").select("image_id")
-    found = photos.images_of(spark, sf0001, ids)
+def test_images_for_views_are_spread_over_all_task_slots(spark, scratch_dir):
+    colours = {f"i{k}": np.full((4, 5, 3), 20 * k, np.uint8) for k in range(9)}
+    files = [(f"/made/up/{name}.bmp", datetime(2026, 1, 1), 1, codecs.encode_bmp(img)) for name, img in colours.items()]
+    spark.createDataFrame(files, SCHEMAS["image_files"]).coalesce(1).write.parquet(f"{scratch_dir}/image_files.parquet")
+    found = photos.images_of(spark, scratch_dir, spark.createDataFrame([(name,) for name in colours], "image_id string"))
+    assert {r.image_id: bytes(r.pixels) for r in found.collect()} == {name: img.tobytes() for name, img in colours.items()}
     assert found.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
 
 
@@ -60,7 +65,7 @@ def test_a_jittered_view_is_the_composition_of_its_steps():
     for angle, hflip, vflip, first in [(0.0, False, False, True), (17.5, True, False, False), (-90.0, False, True, True), (200.0, True, True, False)]:
         want = px.color_jitter(px.flip(px.rotate_nearest(img, angle), hflip, vflip), 0.9, 1.2, first)
         got = view_tensor(px.level_planes(img), 9, angle, hflip, vflip, 0.9, 1.2, first)
-        assert (got == px.normalized_tensor(want)).all()
+        assert (got == px.normalize(px.to_tensor(want))).all()
 
 
 def test_views_are_the_composition_of_their_steps(images):
