@@ -183,6 +183,18 @@ def test_similar_components_equal_brute_force(spark, words, threshold):
     assert jaccard_join.similar_components(df.limit(0)).count() == 0
 
 
+def test_a_common_passage_makes_no_pairs_of_unlinked_documents(spark):
+    def passage(name: str, length: int) -> list[str]:
+        return [f"{name}{k}" for k in range(length)]
+
+    hub = passage("kept", 200) + passage("replaced", 100)
+    rows = [(k, passage("kept", 200) + passage("common", 60) + passage(f"own{k}x", 100)) for k in range(1, 31)]
+    docs = spark.createDataFrame([(0, " ".join(hub)), *((k, " ".join(t)) for k, t in rows), (31, " ".join(rows[4][1][:-10]))], "id long, text string")
+    spokes = spark.range(1, 32).select("id", F.lit(0).cast("long").alias("hub"), F.lit(27).alias("band"))
+    pairs = jaccard_join.pairs_by_difference(spokes, spark.createDataFrame([], "id long, component long"), docs, 5, 80)
+    assert [tuple(r) for r in pairs.collect()] == [(5, 31, 27)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k + 1, k) for k in range(50)] + [(77, 90), (5, 5)], "a long, b long")
     assert {r.id: r.component for r in connected_components(links).collect()} == {**dict.fromkeys(range(51), 0), 77: 77, 90: 77}

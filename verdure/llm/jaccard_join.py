@@ -224,11 +224,12 @@ def pairs_by_difference(spokes: DataFrame, found: DataFrame, docs: DataFrame, wo
 
     One of such a pair does not link with the hub.  It can then link only with
     sets that differ from the hub in some of the same shingles, by the triangle
-    inequality of the Jaccard distance.  Two sets that link share all but ``d``
-    of these differences, where ``d`` is the most they may be apart; so the
-    first ``d + 1`` in a common order are enough to find them by.  Shingles that
-    the hub lacks come first, as few sets share them.  The more two sets differ
-    from the hub, the more of it they must share, and the earlier.
+    inequality of the Jaccard distance.  Two sets that link differ from each other
+    in few shingles, ``most``, and have the rest of these differences in common; so
+    the first few in a common order are enough to find them by.  Differences that
+    the fewest sets have come first: sets that do not link seldom share those.
+    The more two sets differ from the hub, the more of it they must share, and
+    the earlier.
     """
     placed = spokes.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = placed.join(found.select(F.col("id").alias("hub"), F.col("component").alias("centre")), "hub", "left").withColumn("centre", F.coalesce("centre", "hub"))
@@ -238,17 +239,19 @@ def pairs_by_difference(spokes: DataFrame, found: DataFrame, docs: DataFrame, wo
     wanted = placed.select("id").union(placed.select("hub")).distinct()
     sets = stored(hashed_sets(texts_of(docs, wanted), words), "shingles")
     both = placed.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("centre")), "hub")
-    apart = F.concat(F.sort_array(F.array_except("shingles", "centre")), F.sort_array(F.array_except("centre", "shingles")))
+    apart = F.concat(F.array_except("shingles", "centre"), F.array_except("centre", "shingles"))
     both = both.select("id", F.size("shingles").alias("n"), "band", "component", "hub", apart.alias("apart")).withColumn("far", F.size("apart"))
-    first = F.slice("apart", F.lit(1), F.expr(f"int(n * {100 - threshold} div {threshold}) + 1"))
-    keys = both.select("id", "n", "band", "component", "far", "hub", F.posexplode(first).alias("at", "shingle"))
-    keys = stored(keys.withColumn("difference", F.xxhash64("hub", "band", "shingle")).drop("hub", "shingle"), "differences")
-    shared = keys.groupBy("difference").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("difference")
-    keys = stored(keys.join(shared, "difference"), "shared-differences")
+    keys = both.select("id", "n", "band", "component", "far", "hub", F.explode("apart").alias("shingle"))
+    keys = keys.withColumn("difference", F.xxhash64("hub", "band", "shingle")).drop("shingle")
+    alike = Window.partitionBy("difference")
+    keys = keys.withColumn("members", F.count("*").over(alike)).withColumn("parted", F.min("component").over(alike) < F.max("component").over(alike))
+    rarest = Window.partitionBy("id", "hub", "band").orderBy("members", "difference")
+    keys = keys.withColumn("at", F.row_number().over(rarest) - 1).where(f"parted and at <= n * {100 - threshold} div {threshold}")
+    keys = stored(keys.drop("hub", "members", "parted"), "differences")
 
     left, right = (keys.select("difference", *[F.col(c).alias(f"{c}_{x}") for c in ("band", "id", "n", "component", "far", "at")]) for x in "ab")
     fits = (F.col("n_a") * threshold <= F.col("n_b") * 100) & (F.col("n_b") * threshold <= F.col("n_a") * 100)
-    most = F.expr(f"least(n_a, n_b) * {100 - threshold} div {threshold}")
+    most = F.expr(f"(n_a + n_b) * {100 - threshold} div {100 + threshold}")
     early = (2 * F.col("at_a") <= F.col("far_a") - F.col("far_b") + most) & (2 * F.col("at_b") <= F.col("far_b") - F.col("far_a") + most)
     pairs = left.join(right, "difference").where((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & fits & early)
     return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), F.col("band_a").alias("band")).distinct()
@@ -268,8 +271,12 @@ def components_of_sets(sketched: DataFrame, docs: DataFrame, words: int, thresho
 
     members = shared(blocks, "shared-blocks").withColumn("band", F.col("block").bitwiseAND(F.lit((1 << BAND_BITS) - 1)).cast("int"))
     # Common phrases make some blocks of unrelated documents equal, but too few of them.
-    enough = members.groupBy("id", "band").agg(F.count("*").alias("found")).join(bits.select("id", "band", "least"), ["id", "band"]).where("found >= least")
-    members = shared(members.drop("members").join(enough.select("id", "band").distinct(), ["id", "band"]), "likely-blocks")
+    # Linked sets share ``least`` blocks, so the one with the fewest members that they
+    # share is not among the last ``least - 1`` of either, and those are left out.
+    of_set = Window.partitionBy("id", "band")
+    members = members.join(bits.select("id", "band", "least"), ["id", "band"]).withColumn("found", F.count("*").over(of_set)).where("found >= least")
+    members = members.withColumn("nth", F.row_number().over(of_set.orderBy("members", "block"))).where("nth <= found - greatest(least, 1) + 1")
+    members = shared(members.select("id", "band", "block"), "likely-blocks")
 
     # Each member against the hub of its block: the one whose blocks are the
     # most common ones, as those of an original are among its edited copies.
